@@ -89,8 +89,20 @@ def passes(state: DataFrame, rule: Rule, k: int, checkpoint_every: int = 5) -> I
         yield state
 
 
+# From this many passes on, iterate on tiles (many passes per shuffle).
+TILED_FROM = 8
+
+
 def iterate_rule(state: DataFrame, rule: Rule = LIFE, k: int = 4, checkpoint_every: int = 5) -> DataFrame:
-    """State after ``k`` passes (``k = 0`` returns the input)."""
+    """State after ``k`` passes (``k = 0`` returns the input).
+
+    Short runs chain fused passes (one shuffle each, no Python); long runs
+    use :func:`gridlens.operators.tiles.tiled_iterate`.
+    """
+    if k >= TILED_FROM:
+        from gridlens.operators.tiles import tiled_iterate
+
+        return tiled_iterate(state, rule, k)
     for state in passes(state, rule, k, checkpoint_every):
         pass
     return state
@@ -132,62 +144,70 @@ def population_history(state: DataFrame, boards: DataFrame, rule: Rule = LIFE, k
     return out.select("board_id", "pass", "n_cells")
 
 
-def run_until_stable(state: DataFrame, boards: DataFrame, rule: Rule = LIFE, max_passes: int = 100) -> DataFrame:
-    """Per valid board, the first pass ``i`` with ``state(i+1) == state(i)``.
+def run_until_stable(
+    state: DataFrame, boards: DataFrame, rule: Rule = LIFE, max_passes: int = 100, tile: int | None = None, halo: int | None = None
+) -> DataFrame:
+    """Per valid board, the first pass ``i <= max_passes`` with ``state(i+1) == state(i)``.
 
-    Boards that settle are dropped from the working set as soon as they do.
-    A board whose state repeats with period two (``state(i+1) ==
-    state(i-1) != state(i)``) can never settle, so it is dropped too and
-    reported as null, like every board still changing after ``max_passes``.
-    Each pass is one fused aggregation plus one comparison aggregation, and
-    the working state is checkpointed to the shared folder every pass.
+    Passes run on bounded tiles, up to ``halo`` per shuffle (see
+    :mod:`gridlens.operators.tiles`); every tile reports, for each pass,
+    whether its central square changed, whether it equals the state two
+    passes back, and its population. Boards combine these with partial
+    aggregates. A board is decided at its first unchanged pass (stable) or
+    when its whole state repeats with period two (it can never settle, so
+    null); decided boards leave the working set. Boards still changing after
+    ``max_passes`` get null.
     """
+    from gridlens.operators.tiles import HALO, TILE, tile_round
+
+    tile, halo = tile or TILE, halo or HALO
     valid = valid_boards(boards).select("board_id")
-    decided: list[DataFrame] = []
     active = materialize(state.select(*KEY, *EXTENT))
-    prev: DataFrame | None = None
-    active_boards = materialize(valid, reliable=False)
-    for i in range(0, max_passes + 1):
-        if active_boards.isEmpty():
-            break
-        nxt = materialize(step(active, rule))
-        # Tag each position by the states holding it: 1 = previous, 2 = current, 4 = next.
-        tagged = active.select(*KEY, F.lit(2).alias("t")).unionByName(nxt.select(*KEY, F.lit(4).alias("t")))
-        if prev is not None:
-            tagged = tagged.unionByName(prev.select(*KEY, F.lit(1).alias("t")))
-        per_pos = tagged.groupBy(*KEY).agg(F.bit_or("t").alias("m"))
-        per_board = per_pos.groupBy("board_id").agg(
-            F.count_if(F.col("m").bitwiseAND(6).isin(2, 4)).alias("changed"),
-            F.count_if(F.col("m").bitwiseAND(5).isin(1, 4)).alias("differs_from_prev"),
-            F.count_if(F.col("m").bitwiseAND(2) == 2).alias("n_cells"),
+    active_boards = materialize(valid)
+    decided: list[DataFrame] = []
+    base = 0
+    while base <= max_passes and not active_boards.isEmpty():
+        p = min(halo, max_passes + 1 - base)
+        out = materialize(tile_round(active, rule, p, tile, halo, track=True))
+        stats = (
+            out.where(F.col("kind") == "stat")
+            .groupBy("board_id", "j")
+            .agg(
+                F.bool_or("changed").alias("changed"),
+                F.bool_and("same2").alias("same2"),
+                F.sum("n").alias("n_cells"),
+            )
         )
-        verdict = materialize(
-            active_boards.join(per_board, "board_id", "left").select(
-                "board_id",
-                F.coalesce("changed", F.lit(0)).alias("changed"),
-                F.coalesce("differs_from_prev", F.lit(0)).alias("differs_from_prev"),
-                F.coalesce("n_cells", F.lit(0)).alias("n_cells"),
-            ),
-            reliable=False,
+        # Boards without any tile are empty: unchanged at every pass.
+        per_board = active_boards.join(stats, "board_id", "left").select(
+            "board_id",
+            F.coalesce("j", F.lit(0)).alias("j"),
+            F.coalesce("changed", F.lit(False)).alias("changed"),
+            F.coalesce("same2", F.lit(False)).alias("same2"),
+            F.coalesce("n_cells", F.lit(0)).alias("n_cells"),
+        ).where(F.col("j") < p)
+        firsts = per_board.groupBy("board_id").agg(
+            F.min(F.when(~F.col("changed"), F.col("j"))).alias("settle_j"),
+            F.min(F.when(F.col("changed") & F.col("same2"), F.col("j"))).alias("cycle_j"),
+        )
+        settle = per_board.join(firsts, "board_id").where(
+            (F.col("j") == F.col("settle_j")) & (F.col("cycle_j").isNull() | (F.col("settle_j") < F.col("cycle_j")))
         )
-        settled = F.col("changed") == 0
-        cycling = F.lit(prev is not None) & (F.col("differs_from_prev") == 0)
         decided.append(
-            verdict.where(settled).select(
-                "board_id", F.lit(i).cast("long").alias("stable_at"), F.col("n_cells").cast("long")
+            materialize(
+                settle.select("board_id", (F.col("j") + base).cast("long").alias("stable_at"), F.col("n_cells").cast("long"))
             )
         )
-        active_boards = materialize(verdict.where(~settled & ~cycling).select("board_id"), reliable=False)
-        prev = active.join(active_boards, "board_id", "left_semi")
-        active = nxt.join(active_boards, "board_id", "left_semi")
-    result = valid.join(
-        _union_all(decided, valid.sparkSession) if decided else valid.limit(0).select(
-            "board_id", F.lit(None).cast("long").alias("stable_at"), F.lit(None).cast("long").alias("n_cells")
-        ),
-        "board_id",
-        "left",
-    )
-    return result.select("board_id", "stable_at", "n_cells")
+        undecided = firsts.where(F.col("settle_j").isNull() & F.col("cycle_j").isNull()).select("board_id")
+        active_boards = materialize(undecided)
+        active = materialize(
+            out.where(F.col("kind") == "cell").select(*KEY, *EXTENT).join(active_boards, "board_id", "left_semi")
+        )
+        base += p
+    settled = _union_all(decided, valid.sparkSession) if decided else None
+    if settled is None:
+        return valid.select("board_id", F.lit(None).cast("long").alias("stable_at"), F.lit(None).cast("long").alias("n_cells"))
+    return valid.join(settled, "board_id", "left").select("board_id", "stable_at", "n_cells")
 
 
 def _union_all(frames: list[DataFrame], spark) -> DataFrame:

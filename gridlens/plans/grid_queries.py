@@ -242,3 +242,10 @@ def approx_distinct_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     from gridlens.operators.quality import approx_distinct_cells as estimate
 
     return estimate(read_table(spark, base_dir, "board_cells"))
+
+
+def connected_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from gridlens.operators.regions import connected_regions as label
+
+    cells, _ = _cells(spark, base_dir)
+    return label(cells)

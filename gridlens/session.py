@@ -34,6 +34,7 @@ def build_session(
     app_name: str = "gridlens",
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """Create (or reuse) a session with the recommended options."""
     builder = (
@@ -42,6 +43,7 @@ def build_session(
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
@@ -76,13 +78,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    ``reliable`` writes a checkpoint to the shared folder, which survives
-    the loss of any executor. Otherwise the result is cached; lost cache
-    blocks are recomputed from the (kept) lineage.
+    ``reliable`` writes the rows as a Parquet table below the shared folder
+    and reads them back: the copy survives the loss of any executor, and
+    later plans see its real size (a checkpoint would keep the statistics
+    estimated for the original plan, which compound across loop rounds).
+    Otherwise the result is cached; lost cache blocks are recomputed from
+    the kept lineage.
     """
     if reliable:
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        path = scratch_path(spark, "state")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     cached = df.persist()
     cached.count()
     return cached
