@@ -71,8 +71,12 @@ def message_blocks(message: Column) -> Column:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One typed row per distinct request id (see module docstring for the fields)."""
-    enable_duplicate_keys(replies.sparkSession)
-    one = replies.dropDuplicates(["request_id"])
+    return parse_reply_rows(replies.dropDuplicates(["request_id"]))
+
+
+def parse_reply_rows(one: DataFrame) -> DataFrame:
+    """Typed fields for every reply row (no de-duplication; also works on streams)."""
+    enable_duplicate_keys(one.sparkSession)
     v = strict_json(F.col("body"))
     parsed = one.select("request_id", "replied_at", v.alias("v")).withColumn("kind", reply_kind(F.col("v")))
     spark_kind = F.col("kind") == "spark"
