@@ -57,7 +57,7 @@ def marks_quality(marks: DataFrame) -> DataFrame:
         F.max(F.col("n_ts") >= 2).alias("has_retry"),
         F.array_sort(F.collect_list(F.struct("mark", "t"))).alias("times"),
     )
-    present = F.transform("times", lambda x: x["mark"])
+    present = F.coalesce(F.transform("times", lambda x: x["mark"]), F.array().cast("array<int>"))
     missing = F.filter(F.array(*[F.lit(m) for m in MARKS]), lambda m: ~F.array_contains(present, m))
     ordered = F.forall(
         F.sequence(F.lit(1), F.greatest(F.size("times") - 1, F.lit(1))),
@@ -66,7 +66,7 @@ def marks_quality(marks: DataFrame) -> DataFrame:
     out = rows.join(per_run, "run_id", "left").select(
         "run_id",
         "n_rows",
-        F.coalesce(missing, F.array(*[F.lit(m) for m in MARKS])).alias("missing_marks"),
+        missing.alias("missing_marks"),
         F.coalesce("has_retry", F.lit(False)).alias("has_retry"),
         (~F.coalesce(ordered, F.lit(True))).alias("out_of_order"),
     )

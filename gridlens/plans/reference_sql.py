@@ -306,7 +306,11 @@ FROM cls GROUP BY board_id"""
 POINTS_QUALITY_REPORT = """
 WITH firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY ingested_at) AS rn FROM grid_points) WHERE rn = 1
+    SELECT *, row_number() OVER (
+      PARTITION BY point_id
+      ORDER BY ingested_at NULLS FIRST, board_id NULLS FIRST, x NULLS FIRST, y NULLS FIRST,
+               weight NULLS FIRST, sensor NULLS FIRST, observed_at NULLS FIRST) AS rn
+    FROM grid_points) WHERE rn = 1
 ),
 cls AS (
   SELECT f.*, CASE
