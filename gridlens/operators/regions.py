@@ -1,74 +1,159 @@
 """Eight-connected regions of occupied cells.
 
-Labels start as each cell's own position. Every round does two things:
+Two levels, so that no task ever holds more than one tile:
 
-* *propagate*: each cell sends its label to itself and its eight
-  neighbours (the fused scatter of :mod:`gridlens.operators.neighbors`),
-  and every cell keeps the smallest label it receives;
-* *shortcut*: each cell replaces its label by its label's label, which
-  lets labels jump along chains instead of moving one cell per round.
+1. *Within tiles.* Cells are grouped by ``tile x tile`` square; one
+   ``applyInPandas`` task per tile labels its cells on a dense NumPy array
+   (repeated 3x3 minimum plus pointer jumping), giving every cell the
+   smallest ``(r, c)`` of its component inside the tile.
+2. *Across tiles.* Cells on a tile border are joined with their
+   neighbours in other tiles, which yields edges between tile-local
+   components. That graph is small (only border components take part) and
+   is solved by rounds of minimum-label propagation over the edges
+   followed by a shortcut (a node takes its label's label). Each round is
+   written to the shared folder and the loop stops when nothing changes.
 
-A region's label is its smallest ``(r, c)``. Rounds stop when no label
-changes; each round's labels are checkpointed to the shared folder, so
-lineage stays short and a lost executor costs at most one round.
+A region's label is its smallest ``(r, c)``, compared by ``r`` then ``c``.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.operators.cells import EXTENT, KEY
-from gridlens.operators.neighbors import scatter
+from gridlens.operators.cells import KEY
+from gridlens.operators.neighbors import STENCIL
 from gridlens.session import materialize
 
+TILE = 256
+LOCAL_OUTPUT = "board_id string, r long, c long, lr long, lc long"
 
-def _propagate(labels: DataFrame) -> DataFrame:
-    sent = scatter(labels, include_self=True, carry=["label"])
-    return (
-        sent.groupBy(*KEY, *EXTENT)
-        .agg(F.max((F.col("dr") == 0) & (F.col("dc") == 0)).alias("occupied"), F.min("label").alias("label"))
-        .where("occupied")
-        .drop("occupied")
-    )
 
+def _local_labeller(tile: int):
+    big = np.int64(tile * tile)
 
-def _shortcut(labels: DataFrame) -> DataFrame:
-    target = labels.select(
-        F.col("board_id").alias("t_board"),
-        F.struct(F.col("r"), F.col("c")).alias("t_key"),
-        F.col("label").alias("t_label"),
-    )
-    joined = labels.join(
-        target, (labels["board_id"] == target["t_board"]) & (labels["label"] == target["t_key"]), "left"
-    )
-    return joined.select(*KEY, *EXTENT, F.least(F.col("label"), F.coalesce("t_label", "label")).alias("label"))
+    def label(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        board_id, ti, tj = key
+        r0, c0 = int(ti) * tile, int(tj) * tile
+        rr = pdf["r"].to_numpy() - r0
+        cc = pdf["c"].to_numpy() - c0
+        occ = np.zeros((tile, tile), dtype=bool)
+        occ[rr, cc] = True
+        lab = np.full((tile, tile), big, dtype=np.int64)
+        # Row-major flat index orders positions by (r, c).
+        lab[rr, cc] = rr * tile + cc
+        while True:
+            p = np.pad(lab, 1, constant_values=big)
+            m = lab.copy()
+            for dr in (0, 1, 2):
+                for dc in (0, 1, 2):
+                    np.minimum(m, p[dr : dr + tile, dc : dc + tile], out=m)
+            m = np.where(occ, m, big)
+            flat = m.ravel()
+            hop = flat.copy()
+            live = hop < big
+            hop[live] = flat[hop[live]]
+            m = np.minimum(flat, hop).reshape(tile, tile)
+            if np.array_equal(m, lab):
+                break
+            lab = m
+        own = lab[rr, cc]
+        return pd.DataFrame(
+            {
+                "board_id": board_id,
+                "r": rr + r0,
+                "c": cc + c0,
+                "lr": own // tile + r0,
+                "lc": own % tile + c0,
+            }
+        )
+
+    return label
 
 
-def connected_regions(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _node(prefix: str) -> F.Column:
+    return F.struct(F.col(f"{prefix}r").alias("r"), F.col(f"{prefix}c").alias("c"))
+
+
+def connected_regions(cells: DataFrame, tile: int = TILE, max_rounds: int = 10_000) -> DataFrame:
     """``board_id, r, c, region_r, region_c, region_size`` for every cell.
 
     ``cells`` must carry the extent (see :func:`clean_cells`).
     """
-    labels = materialize(
-        cells.select(*KEY, *EXTENT, F.struct(F.col("r"), F.col("c")).alias("label"))
+    tiled = cells.select(*KEY, "n_rows", "n_cols").withColumns(
+        {"ti": F.floor(F.col("r") / tile).cast("long"), "tj": F.floor(F.col("c") / tile).cast("long")}
+    )
+    local = materialize(
+        tiled.select("board_id", "r", "c", "ti", "tj")
+        .groupBy("board_id", "ti", "tj")
+        .applyInPandas(_local_labeller(tile), LOCAL_OUTPUT)
+    )
+
+    # Edges between components of neighbouring tiles, from border cells only.
+    border = tiled.where(
+        (F.pmod("r", F.lit(tile)) == 0)
+        | (F.pmod("r", F.lit(tile)) == tile - 1)
+        | (F.pmod("c", F.lit(tile)) == 0)
+        | (F.pmod("c", F.lit(tile)) == tile - 1)
     )
+    offsets = F.array(
+        *[F.struct(F.lit(dr).cast("long").alias("dr"), F.lit(dc).cast("long").alias("dc")) for dr, dc in STENCIL if (dr, dc) != (0, 0)]
+    )
+    reach = (
+        border.select("board_id", "r", "c", "ti", "tj", "n_rows", "n_cols", F.inline(offsets))
+        .select(
+            "board_id",
+            "r",
+            "c",
+            (F.col("r") + F.col("dr")).alias("nr"),
+            (F.col("c") + F.col("dc")).alias("nc"),
+            "ti",
+            "tj",
+        )
+        .where(
+            (F.floor(F.col("nr") / tile) != F.col("ti")) | (F.floor(F.col("nc") / tile) != F.col("tj"))
+        )
+    )
+    mine = local.select("board_id", "r", "c", _node("l").alias("a"))
+    theirs = local.select("board_id", F.col("r").alias("nr"), F.col("c").alias("nc"), _node("l").alias("b"))
+    edges = materialize(
+        reach.join(mine, ["board_id", "r", "c"])
+        .join(theirs, ["board_id", "nr", "nc"])
+        .where(F.col("a") != F.col("b"))
+        .select("board_id", "a", "b")
+        .distinct()
+    )
+
+    both = edges.unionByName(edges.select("board_id", F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = materialize(both.select("board_id", F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        nxt = materialize(_shortcut(_propagate(labels)))
+        sent = both.join(labels.withColumnRenamed("node", "b"), ["board_id", "b"]).select(
+            "board_id", F.col("a").alias("node"), "label"
+        )
+        proposed = labels.unionByName(sent).groupBy("board_id", "node").agg(F.min("label").alias("label"))
+        jump = proposed.select("board_id", F.col("node").alias("label"), F.col("label").alias("label2"))
+        nxt = materialize(
+            proposed.join(jump, ["board_id", "label"], "left").select(
+                "board_id", "node", F.least("label", F.coalesce("label2", "label")).alias("label")
+            )
+        )
         changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), KEY)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+            nxt.alias("n").join(labels.alias("o"), ["board_id", "node"]).where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
         labels = nxt
         if changed == 0:
             break
     else:
         raise RuntimeError("connected regions did not converge")
-    sizes = labels.groupBy("board_id", "label").agg(F.count(F.lit(1)).alias("region_size"))
-    return labels.join(sizes, ["board_id", "label"]).select(
+
+    final = local.select("board_id", "r", "c", _node("l").alias("node")).join(labels, ["board_id", "node"], "left").select(
+        "board_id", "r", "c", F.coalesce("label", "node").alias("label")
+    )
+    final = materialize(final)
+    sizes = final.groupBy("board_id", "label").agg(F.count(F.lit(1)).alias("region_size"))
+    return final.join(sizes, ["board_id", "label"]).select(
         *KEY,
         F.col("label.r").alias("region_r"),
         F.col("label.c").alias("region_c"),
