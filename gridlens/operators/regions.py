@@ -159,3 +159,21 @@ def connected_regions(cells: DataFrame, tile: int = TILE, max_rounds: int = 10_0
         F.col("label.c").alias("region_c"),
         F.col("region_size").cast("long"),
     )
+
+
+def region_summary(regions: DataFrame, cells_with_values: DataFrame) -> DataFrame:
+    """Per region: size, bounding box and value sum.
+
+    ``regions`` is the output of :func:`connected_regions`; values come from
+    :func:`gridlens.operators.cells.cell_values`. One aggregate per region
+    key, with partial aggregation, so a huge region is summed map-side.
+    """
+    joined = regions.join(cells_with_values.select(*KEY, "v"), KEY)
+    return joined.groupBy("board_id", "region_r", "region_c").agg(
+        F.count(F.lit(1)).alias("region_size"),
+        F.min("r").alias("min_r"),
+        F.max("r").alias("max_r"),
+        F.min("c").alias("min_c"),
+        F.max("c").alias("max_c"),
+        F.sum("v").cast("long").alias("v_sum"),
+    )

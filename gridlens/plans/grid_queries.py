@@ -249,3 +249,11 @@ def connected_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
     cells, _ = _cells(spark, base_dir)
     return label(cells)
+
+
+def region_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each eight-connected region with its size, bounding box and value sum."""
+    from gridlens.operators.regions import connected_regions as label, region_summary as summarize
+
+    cells, _ = _values(spark, base_dir)
+    return summarize(label(cells), cells)

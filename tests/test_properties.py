@@ -106,3 +106,12 @@ def test_partitioning_is_irrelevant(spark, data_root):
     one = as_sets(ops.iterate_rule(cells.coalesce(1), LIFE, 2))
     many = as_sets(ops.iterate_rule(cells.repartition(13), LIFE, 2))
     assert one == many
+
+
+def test_region_summary_adds_up(spark):
+    from gridlens.operators.regions import region_summary
+
+    state, _ = board_state(spark, {"b": (6, 6)}, {"b": [(0, 0), (1, 1), (4, 4), (4, 5), (5, 5)]})
+    values = state.withColumn("v", F.col("r") + 1)
+    got = sorted(tuple(r) for r in region_summary(connected_regions(state), values).collect())
+    assert got == [("b", 0, 0, 2, 0, 1, 0, 1, 3), ("b", 4, 4, 3, 4, 5, 4, 5, 16)]
