@@ -8,7 +8,7 @@ a whole large board.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators.cells import KEY, valid_boards
@@ -57,31 +57,77 @@ def positions(boards: DataFrame, rows: tuple[int, int] | None = None, cols: tupl
     )
 
 
+def _runs(runs: DataFrame, value: str) -> DataFrame:
+    """Expand ``board_id, r, lo, hi`` runs of empty positions into rows with ``value = 0``.
+
+    Runs are cut into chunks that are hash-repartitioned before expansion,
+    so even a very long run is spread over tasks.
+    """
+    chunk = F.lit(COLUMN_CHUNK).cast("long")
+    starts = runs.where(F.col("lo") <= F.col("hi")).select(
+        "board_id", "r", F.explode(F.sequence("lo", "hi", chunk)).alias("c0"), "hi"
+    )
+    return starts.repartition("board_id", "r", "c0").select(
+        "board_id",
+        "r",
+        F.explode(F.sequence(F.col("c0"), F.least(F.col("c0") + chunk - 1, F.col("hi")))).alias("c"),
+        F.lit(0).cast("long").alias(value),
+    )
+
+
+def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
+    """Every in-bounds position: ``sparse``'s value where it has one, else 0.
+
+    ``sparse`` holds unique in-bounds ``board_id, r, c`` rows with ``value``.
+    Within each board row, the empty run after each sparse position (and the
+    one before the first) is found with a window over that row's sparse
+    positions and expanded locally; rows without any sparse position are
+    filled from the board extent. No dense row is ever shuffled.
+    """
+    b = valid_boards(boards)
+    with_extent = sparse.join(b, "board_id")
+    row = Window.partitionBy("board_id", "r").orderBy("c")
+    marked = with_extent.select(
+        "board_id",
+        "r",
+        "c",
+        "n_cols",
+        F.lag("c").over(row).alias("prev_c"),
+        F.lead("c").over(row).alias("next_c"),
+    )
+    after = marked.select(
+        "board_id", "r", (F.col("c") + 1).alias("lo"), (F.coalesce("next_c", "n_cols") - 1).alias("hi")
+    )
+    before = marked.where(F.col("prev_c").isNull()).select(
+        "board_id", "r", F.lit(0).cast("long").alias("lo"), (F.col("c") - 1).alias("hi")
+    )
+    used_rows = sparse.select("board_id", "r").distinct()
+    empty_rows = (
+        board_rows(boards)
+        .join(used_rows, ["board_id", "r"], "left_anti")
+        .select("board_id", "r", F.col("lo_c").alias("lo"), F.col("hi_c").alias("hi"))
+    )
+    zeros = _runs(after.unionByName(before).unionByName(empty_rows), value)
+    return sparse.select(*KEY, value).unionByName(zeros)
+
+
 def densify(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
     """Every in-bounds position with its cell value, 0 where no cell exists."""
-    zeros = positions(boards).withColumn("v", F.lit(0).cast("long"))
-    return (
-        zeros.unionByName(cells_with_values.select(*KEY, "v"))
-        .groupBy(*KEY)
-        .agg(F.sum("v").cast("long").alias("v"))
-    )
+    return fill_gaps(cells_with_values.select(*KEY, "v"), boards, "v")
 
 
 def focal_sum(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
     """Every in-bounds position with the sum of its eight neighbours' values.
 
-    Only cells with a non-zero value scatter to their neighbours; the dense
-    positions contribute zeros so that every position appears once.
+    Cells with a non-zero value scatter it to their in-bounds neighbours;
+    one aggregation by position gives the positions near cells, and the
+    rest of each board is filled with zeros without a shuffle.
     """
     contributions = scatter(
         cells_with_values.where(F.col("v") != 0), include_self=False, carry=["v"]
     ).select(*KEY, "v")
-    zeros = positions(boards).withColumn("v", F.lit(0).cast("long"))
-    return (
-        zeros.unionByName(contributions)
-        .groupBy(*KEY)
-        .agg(F.sum("v").cast("long").alias("focal_sum"))
-    )
+    sums = contributions.groupBy(*KEY).agg(F.sum("v").cast("long").alias("focal_sum"))
+    return fill_gaps(sums, boards, "focal_sum")
 
 
 def _line(cs: Column, lo: Column, hi: Column) -> Column:
