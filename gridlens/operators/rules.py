@@ -186,20 +186,20 @@ def run_until_stable(
             F.coalesce("same2", F.lit(False)).alias("same2"),
             F.coalesce("n_cells", F.lit(0)).alias("n_cells"),
         ).where(F.col("j") < p)
-        firsts = per_board.groupBy("board_id").agg(
-            F.min(F.when(~F.col("changed"), F.col("j"))).alias("settle_j"),
-            F.min(F.when(F.col("changed") & F.col("same2"), F.col("j"))).alias("cycle_j"),
-        )
-        settle = per_board.join(firsts, "board_id").where(
-            (F.col("j") == F.col("settle_j")) & (F.col("cycle_j").isNull() | (F.col("settle_j") < F.col("cycle_j")))
+        firsts = materialize(
+            per_board.groupBy("board_id").agg(
+                F.min(F.when(~F.col("changed"), F.col("j"))).alias("settle_j"),
+                F.min(F.when(F.col("changed") & F.col("same2"), F.col("j"))).alias("cycle_j"),
+                F.min_by("n_cells", F.when(~F.col("changed"), F.col("j"))).alias("settle_n"),
+            )
         )
+        settles = F.col("settle_j").isNotNull() & (F.col("cycle_j").isNull() | (F.col("settle_j") < F.col("cycle_j")))
         decided.append(
-            materialize(
-                settle.select("board_id", (F.col("j") + base).cast("long").alias("stable_at"), F.col("n_cells").cast("long"))
+            firsts.where(settles).select(
+                "board_id", (F.col("settle_j") + base).cast("long").alias("stable_at"), F.col("settle_n").cast("long").alias("n_cells")
             )
         )
-        undecided = firsts.where(F.col("settle_j").isNull() & F.col("cycle_j").isNull()).select("board_id")
-        active_boards = materialize(undecided)
+        active_boards = firsts.where(F.col("settle_j").isNull() & F.col("cycle_j").isNull()).select("board_id")
         active = materialize(
             out.where(F.col("kind") == "cell").select(*KEY, *EXTENT).join(active_boards, "board_id", "left_semi")
         )

@@ -29,7 +29,7 @@ from gridlens.operators.rules import LIFE, Rule
 from gridlens.session import materialize
 
 TILE = 256
-HALO = 32
+HALO = 64
 
 TILE_OUTPUT = (
     "kind string, board_id string, r long, c long, n_rows long, n_cols long, "
@@ -67,53 +67,63 @@ def _tile_runner(rule: Rule, passes: int, tile: int, halo: int, track: bool):
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         board_id, ti, tj, n_rows, n_cols = key
         r0, c0 = int(ti) * tile - halo, int(tj) * tile - halo
-        rows_idx = np.arange(size) + r0
-        cols_idx = np.arange(size) + c0
+        rr = pdf["r"].to_numpy() - r0
+        cc = pdf["c"].to_numpy() - c0
+        # Nothing farther than `passes` cells from a live cell can change, so
+        # the passes run on the cells' bounding box widened by that margin.
+        top, bottom = max(int(rr.min()) - passes, 0), min(int(rr.max()) + passes + 1, size)
+        left, right = max(int(cc.min()) - passes, 0), min(int(cc.max()) + passes + 1, size)
+        rows_idx = np.arange(top, bottom) + r0
+        cols_idx = np.arange(left, right) + c0
         mask = ((rows_idx >= 0) & (rows_idx < n_rows))[:, None] & ((cols_idx >= 0) & (cols_idx < n_cols))[None, :]
-        a = np.zeros((size, size), dtype=bool)
-        a[pdf["r"].to_numpy() - r0, pdf["c"].to_numpy() - c0] = True
-        inner = (slice(halo, halo + tile), slice(halo, halo + tile))
+        a = np.zeros((bottom - top, right - left), dtype=bool)
+        a[rr - top, cc - left] = True
+        # The exact central square, in box coordinates (may be empty).
+        i0, i1 = max(halo - top, 0), max(min(halo + tile, bottom) - top, 0)
+        j0, j1 = max(halo - left, 0), max(min(halo + tile, right) - left, 0)
+        inner = (slice(i0, i1), slice(j0, j1))
         history = [a[inner].copy()] if track else []
         for _ in range(passes):
             n = neighbours(a)
             a = ((a & (n >= k0) & (n <= k1)) | (~a & (n >= a0) & (n <= a1))) & mask
             if track:
                 history.append(a[inner].copy())
-        rr, cc = np.nonzero(a[inner])
+        ir, ic = np.nonzero(a[inner])
+        rr_out = ir.astype(np.int64) + i0 + top + r0
+        cc_out = ic.astype(np.int64) + j0 + left + c0
         cells = pd.DataFrame(
             {
                 "kind": "cell",
                 "board_id": board_id,
-                "r": rr.astype(np.int64) + r0 + halo,
-                "c": cc.astype(np.int64) + c0 + halo,
+                "r": rr_out,
+                "c": cc_out,
                 "n_rows": n_rows,
                 "n_cols": n_cols,
-                "j": pd.array([None] * len(rr), dtype="Int32"),
-                "changed": pd.array([None] * len(rr), dtype="boolean"),
-                "same2": pd.array([None] * len(rr), dtype="boolean"),
-                "n": pd.array([None] * len(rr), dtype="Int64"),
+                "j": pd.array([None] * len(rr_out), dtype="Int32"),
+                "changed": pd.array([None] * len(rr_out), dtype="boolean"),
+                "same2": pd.array([None] * len(rr_out), dtype="boolean"),
+                "n": pd.array([None] * len(rr_out), dtype="Int64"),
             }
         )
         if not track:
             return cells
-        if track:
-            j = np.arange(passes + 1)
-            changed = [bool((history[i + 1] != history[i]).any()) if i < passes else None for i in j]
-            same2 = [bool((history[i + 1] == history[i - 1]).all()) if 1 <= i < passes else None for i in j]
-            stats = pd.DataFrame(
-                {
-                    "kind": "stat",
-                    "board_id": board_id,
-                    "r": pd.array([None] * len(j), dtype="Int64"),
-                    "c": pd.array([None] * len(j), dtype="Int64"),
-                    "n_rows": n_rows,
-                    "n_cols": n_cols,
-                    "j": j.astype(np.int32),
-                    "changed": pd.array(changed, dtype="boolean"),
-                    "same2": pd.array(same2, dtype="boolean"),
-                    "n": np.array([int(h.sum()) for h in history], dtype=np.int64),
-                }
-            )
+        j = np.arange(passes + 1)
+        changed = [bool((history[i + 1] != history[i]).any()) if i < passes else None for i in j]
+        same2 = [bool((history[i + 1] == history[i - 1]).all()) if 1 <= i < passes else None for i in j]
+        stats = pd.DataFrame(
+            {
+                "kind": "stat",
+                "board_id": board_id,
+                "r": pd.array([None] * len(j), dtype="Int64"),
+                "c": pd.array([None] * len(j), dtype="Int64"),
+                "n_rows": n_rows,
+                "n_cols": n_cols,
+                "j": j.astype(np.int32),
+                "changed": pd.array(changed, dtype="boolean"),
+                "same2": pd.array(same2, dtype="boolean"),
+                "n": np.array([int(h.sum()) for h in history], dtype=np.int64),
+            }
+        )
         return pd.concat([cells, stats], ignore_index=True)
 
     return run
