@@ -1,4 +1,4 @@
-"""Reference SQL for the grid analyses, written for DuckDB.
+"""SQL for DuckDB stating what each grid analysis returns.
 
 These statements state what each analysis returns in plain SQL over the raw
 tables registered as views (``boards``, ``board_cells``, ``grid_points``,
@@ -346,7 +346,7 @@ WHERE b.n_rows IS NOT NULL AND b.n_cols IS NOT NULL AND (b.n_rows < 1 OR b.n_col
 UNION ALL
 SELECT u.board_id, 'unregistered', u.n FROM usage u WHERE u.board_id NOT IN (SELECT board_id FROM boards)"""
 
-# Analysis name -> reference statement.
+# Analysis name -> SQL statement.
 GRID_SQL = {
     "isolated_cells_job": ISOLATED_CELLS,
     "to_cells": TO_CELLS,

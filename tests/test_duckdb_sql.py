@@ -1,4 +1,4 @@
-"""Every grid analysis equals its reference SQL (DuckDB) on the raw tables.
+"""Every grid analysis equals its DuckDB SQL statement on the raw tables.
 
 Run on the smallest scale and on the copy with nulls, repeated rows and
 repeated keys.
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from gridlens.plans import grid_queries
-from gridlens.plans.reference_sql import GRID_SQL
+from gridlens.plans.duckdb_sql import GRID_SQL
 
 TABLES = ["boards", "board_cells", "grid_points", "shapes"]
 FOLDERS = ["sf0.001", "odd"]
@@ -37,7 +37,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(GRID_SQL))
-def test_matches_reference_sql(spark, duck, data_root, folder, name):
+def test_matches_duckdb_sql(spark, duck, data_root, folder, name):
     df = _analysis(name)(spark, os.path.join(data_root, folder))
     got = _rows(tuple(r) for r in df.collect())
     cur = duck[folder].execute(GRID_SQL[name])
