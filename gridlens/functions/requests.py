@@ -38,43 +38,54 @@ def _default(engine: Column, defaults: dict[str, tuple[int, int]], i: int) -> Co
     return out
 
 
-def parse_request(body: Column, defaults: dict[str, tuple[int, int]] | None = None) -> Column:
-    """A struct ``status, engine, tamanho, geracoes`` for a raw body column."""
-    defaults = ROUTE_DEFAULTS if defaults is None else defaults
-    v = strict_json(body)
-    engine_raw = as_string(field(v, "engine"))
+def _decoded(requests: DataFrame, body: str) -> DataFrame:
+    """Add the parsed body and the three looked-up fields as columns.
+
+    They are separate columns so that each is computed once per row: built
+    inside one expression, the parse would be repeated in every branch that
+    uses it.
+    """
+    with_v = requests.withColumn("_v", strict_json(F.col(body)))
+    return with_v.withColumns(
+        {
+            "_engine": as_string(field(F.col("_v"), "engine")),
+            "_tamanho": field(F.col("_v"), "tamanho"),
+            "_geracoes": field(F.col("_v"), "geracoes"),
+            "_is_object": is_object(F.col("_v")),
+        }
+    )
+
+
+def _typed(body: Column, defaults: dict[str, tuple[int, int]]) -> dict[str, Column]:
+    engine_raw = F.col("_engine")
     status = (
         F.when(body.isNull() | (body == ""), "empty")
-        .when(v.isNull(), "invalid_json")
-        .when(~is_object(v), "not_object")
+        .when(F.col("_v").isNull(), "invalid_json")
+        .when(~F.col("_is_object"), "not_object")
         .when(engine_raw.isNull() | ~engine_raw.isin(*defaults), "unknown_route")
         .otherwise("ok")
     )
     ok = status == "ok"
 
-    def param(key: str, i: int) -> Column:
-        f = field(v, key)
+    def param(col: str, i: int) -> Column:
+        f = F.col(col)
         return F.when(ok, F.when(f.isNull(), _default(engine_raw, defaults, i)).otherwise(as_integer(f)))
 
-    return F.struct(
-        status.alias("status"),
-        F.when(ok, engine_raw).alias("engine"),
-        param("tamanho", 0).alias("tamanho"),
-        param("geracoes", 1).alias("geracoes"),
-    )
+    return {
+        "status": status,
+        "engine": F.when(ok, engine_raw),
+        "tamanho": param("_tamanho", 0),
+        "geracoes": param("_geracoes", 1),
+    }
 
 
 def validate_requests(requests: DataFrame, body: str = "body", defaults: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Add ``status, engine, tamanho, geracoes`` to every row (repeats kept)."""
+    defaults = ROUTE_DEFAULTS if defaults is None else defaults
     enable_duplicate_keys(requests.sparkSession)
-    parsed = requests.withColumn("_p", parse_request(F.col(body), defaults))
-    return parsed.select(
-        *[c for c in requests.columns],
-        F.col("_p.status").alias("status"),
-        F.col("_p.engine").alias("engine"),
-        F.col("_p.tamanho").alias("tamanho"),
-        F.col("_p.geracoes").alias("geracoes"),
-    )
+    decoded = _decoded(requests, body)
+    typed = _typed(F.col(body), defaults)
+    return decoded.select(*requests.columns, *[c.alias(name) for name, c in typed.items()])
 
 
 def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
