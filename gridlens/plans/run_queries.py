@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows as blocks_of, parse_replies
 from gridlens.functions.requests import typed_requests, validate_requests as validate
 from gridlens.functions.timing import durations, mark_times, marks_quality as marks_report, phase_durations as phases
+from gridlens.session import materialize
 from gridlens.sources import read_table
 
 
@@ -267,7 +268,8 @@ def fit_runtime_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flag_slow_runs(spark: SparkSession, base_dir: str, factor: float = 3.0) -> DataFrame:
     """Runs slower than ``factor`` times the per-route fitted prediction."""
-    training = _training_rows(spark, base_dir)
+    # One row per run: written once, then used for the fit and for scoring.
+    training = materialize(_training_rows(spark, base_dir))
     fit = _fit(training).select("engine", "intercept_us", "slope_us")
     scored = training.join(fit, "engine").withColumn(
         "expected_us", F.col("intercept_us") + F.col("slope_us") * F.col("x")
