@@ -65,3 +65,49 @@ def test_redeliveries_collapse(spark):
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, client string, body string")
     got = {r.request_id: r.status for r in typed_requests(df).collect()}
     assert got == {1: "ok", 2: "not_object"}
+
+
+def _python_validate(body):
+    """Independent validator on Python's json module (a test oracle)."""
+    import json
+
+    if body is None or body == "":
+        return ("empty", None, None, None)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        value = json.loads(body, parse_constant=no_constants)
+    except (ValueError, RecursionError):
+        return ("invalid_json", None, None, None)
+    if body != body.strip(" \t\n\r") and body.strip(" \t\n\r") == "":
+        return ("invalid_json", None, None, None)
+    if not isinstance(value, dict):
+        return ("not_object", None, None, None)
+    engine = value.get("engine")
+    if not isinstance(engine, str) or engine not in ("mpi", "spark"):
+        return ("unknown_route", None, None, None)
+    defaults = {"mpi": (10, 10), "spark": (8, 1)}[engine]
+
+    def integer(key, default):
+        if key not in value:
+            return default
+        v = value[key]
+        if isinstance(v, bool) or not isinstance(v, int) or not (-(2**63) <= v < 2**63):
+            return None
+        return v
+
+    return ("ok", engine, integer("tamanho", defaults[0]), integer("geracoes", defaults[1]))
+
+
+def test_whole_table_against_python(spark, data_root):
+    import os
+
+    from gridlens.sources import read_table
+
+    for folder in ("odd", "sf0.01"):
+        df = read_table(spark, os.path.join(data_root, folder), "run_requests")
+        for r in validate_requests(df).collect():
+            expected = _python_validate(r.body)
+            assert (r.status, r.engine, r.tamanho, r.geracoes) == expected, (folder, r.body)
