@@ -98,18 +98,69 @@ def _sizes(shapes_cells: list[tuple[str, int, int]]) -> dict[str, int]:
     return sizes
 
 
-def _full_placements(cells: DataFrame, pts: list[tuple[str, int, int]]) -> DataFrame:
+def _count_placements(cells: DataFrame, pts: list[tuple[str, int, int]]) -> DataFrame:
     sizes = _sizes(pts)
     size_col = F.create_map(*[x for s, n in sorted(sizes.items()) for x in (F.lit(s), F.lit(n))])
-    return _placements(cells, pts).where(F.col("hits") == size_col[F.col("shape_id")])
+    return _placements(cells, pts).where(F.col("hits") == size_col[F.col("shape_id")]).select(
+        "board_id", "shape_id", "dr", "dc"
+    )
 
 
-def locate_pattern(cells: DataFrame, shapes: DataFrame, shape_id: str = "block") -> DataFrame:
-    """Every offset at which all cells of the shape are occupied: ``board_id, dr, dc``.
+# Bits available for a box occupancy mask in one long.
+MASK_BITS = 63
+
 
-    Each cell proposes one offset per shape cell; an offset proposed by as
-    many distinct cells as the shape has cells is a placement.
+def _mask_placements(cells: DataFrame, pts: list[tuple[str, int, int]], h: int, w: int) -> DataFrame:
+    """Placements found through the occupancy mask of every ``h x w`` box.
+
+    Each cell sets its bit in the masks of the ``h * w`` boxes that contain
+    it (one aggregate with partial ``bit_or``), then every box tests all
+    shapes at once with ``mask & shape == shape``.
     """
+    offsets = F.array(
+        *[
+            F.struct(F.lit(dr).cast("long").alias("dr"), F.lit(dc).cast("long").alias("dc"), F.lit(1 << (dr * w + dc)).cast("long").alias("bit"))
+            for dr in range(h)
+            for dc in range(w)
+        ]
+    )
+    masks = (
+        cells.select("board_id", "r", "c", F.inline(offsets))
+        .select("board_id", (F.col("r") - F.col("dr")).alias("ar"), (F.col("c") - F.col("dc")).alias("ac"), "bit")
+        .groupBy("board_id", "ar", "ac")
+        .agg(F.bit_or("bit").alias("m"))
+    )
+    by_shape: dict[str, list[tuple[int, int]]] = {}
+    for sid, r, c in pts:
+        by_shape.setdefault(sid, []).append((r, c))
+    specs = []
+    for sid, cs in sorted(by_shape.items()):
+        r0 = min(r for r, _ in cs)
+        c0 = min(c for _, c in cs)
+        mask = sum(1 << ((r - r0) * w + (c - c0)) for r, c in cs)
+        specs.append(
+            F.struct(F.lit(sid).alias("shape_id"), F.lit(mask).cast("long").alias("mask"), F.lit(r0).cast("long").alias("r0"), F.lit(c0).cast("long").alias("c0"))
+        )
+    hits = F.filter(F.array(*specs), lambda x: (F.col("m").bitwiseAND(x["mask"])) == x["mask"])
+    return masks.select("board_id", "ar", "ac", F.inline(hits)).select(
+        "board_id", "shape_id", (F.col("ar") - F.col("r0")).alias("dr"), (F.col("ac") - F.col("c0")).alias("dc")
+    )
+
+
+def _full_placements(cells: DataFrame, pts: list[tuple[str, int, int]]) -> DataFrame:
+    """``board_id, shape_id, dr, dc`` of every full placement; picks the cheaper emission."""
+    by_shape: dict[str, list[tuple[int, int]]] = {}
+    for sid, r, c in pts:
+        by_shape.setdefault(sid, []).append((r, c))
+    h = max(max(r for r, _ in cs) - min(r for r, _ in cs) + 1 for cs in by_shape.values())
+    w = max(max(c for _, c in cs) - min(c for _, c in cs) + 1 for cs in by_shape.values())
+    if h * w <= MASK_BITS and h * w < len(pts):
+        return _mask_placements(cells, pts, h, w)
+    return _count_placements(cells, pts)
+
+
+def locate_pattern(cells: DataFrame, shapes: DataFrame, shape_id: str = "block") -> DataFrame:
+    """Every offset at which all cells of the shape are occupied: ``board_id, dr, dc``."""
     return _full_placements(cells, shape_cells(shapes, shape_id)).select("board_id", "dr", "dc")
 
 

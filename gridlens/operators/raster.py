@@ -34,9 +34,20 @@ def _window_bounds(
 
 
 def board_rows(boards: DataFrame, rows: tuple[int, int] | None = None, cols: tuple[int, int] | None = None) -> DataFrame:
-    """One row per board row of the cut window: ``board_id, r, lo_c, hi_c``."""
-    return _window_bounds(boards, rows, cols).select(
-        "board_id", F.explode(F.sequence("lo_r", "hi_r")).alias("r"), "lo_c", "hi_c"
+    """One row per board row of the cut window: ``board_id, r, lo_c, hi_c``.
+
+    Rows are generated in chunks that are hash-repartitioned first, so a
+    board with very many rows is expanded by many tasks.
+    """
+    chunk = F.lit(COLUMN_CHUNK).cast("long")
+    starts = _window_bounds(boards, rows, cols).select(
+        "board_id", F.explode(F.sequence("lo_r", "hi_r", chunk)).alias("r0"), "hi_r", "lo_c", "hi_c"
+    )
+    return starts.repartition("board_id", "r0").select(
+        "board_id",
+        F.explode(F.sequence(F.col("r0"), F.least(F.col("r0") + chunk - 1, F.col("hi_r")))).alias("r"),
+        "lo_c",
+        "hi_c",
     )
 
 
