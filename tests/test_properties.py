@@ -115,3 +115,27 @@ def test_region_summary_adds_up(spark):
     values = state.withColumn("v", F.col("r") + 1)
     got = sorted(tuple(r) for r in region_summary(connected_regions(state), values).collect())
     assert got == [("b", 0, 0, 2, 0, 1, 0, 1, 3), ("b", 4, 4, 3, 4, 5, 4, 5, 16)]
+
+
+@SETTINGS
+@given(
+    boards(),
+    st.lists(st.sets(st.tuples(st.integers(-2, 3), st.integers(-2, 3)), min_size=1, max_size=6), min_size=1, max_size=3),
+)
+def test_shape_placements_match_brute_force(spark, board, shape_sets):
+    from gridlens.operators import compare
+
+    n_rows, n_cols, cells = board
+    state, _ = board_state(spark, {"b": (n_rows, n_cols)}, {"b": cells or [(-5, -5)]})
+    live = {(r, c) for r, c in cells if 0 <= r < n_rows and 0 <= c < n_cols}
+    pts = sorted((f"s{i}", r, c) for i, cs in enumerate(shape_sets) for r, c in cs)
+    expected = set()
+    for i, cs in enumerate(shape_sets):
+        for dr in range(-5, n_rows + 5):
+            for dc in range(-5, n_cols + 5):
+                if all((r + dr, c + dc) in live for r, c in cs):
+                    expected.add((f"s{i}", dr, dc))
+    by_mask = compare._mask_placements(state, pts, 6, 6)
+    by_count = compare._count_placements(state, pts)
+    for df in (by_mask, by_count):
+        assert {(r.shape_id, r.dr, r.dc) for r in df.collect()} == expected
