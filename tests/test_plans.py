@@ -40,3 +40,24 @@ def test_top_cells_limits_before_the_shuffle(spark, data_root):
     values = ops.cell_values(read_table(spark, base, "board_cells"), boards)
     plan = _plan(ops.top_cells_by_value(values, 10))
     assert "WindowGroupLimit" in plan
+
+
+def test_cell_aggregate_never_reuses_board_partitioning(spark, data_root):
+    """With the board table too big to broadcast, the join is partitioned by board
+    only; the neighbour aggregate must still shuffle on the full position key so
+    that one large board is spread over many tasks."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(ops.isolated_cells(_cells(spark, data_root)))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(board_id" in line]
+    assert any("n_rows" in line and "n_cols" in line for line in exchanges)
