@@ -4,6 +4,7 @@ import datetime as dt
 
 from gridlens.functions.replies import mpi_output_rows, parse_replies
 
+# Reply texts below, error messages included, are made up for the test.
 MPI = (
     '{"status": "ok", "message": "**RESULTADO CORRETO**\\ntam=8; tempos: init=0.5, comp=1.25, fim=0.25, tot=2.0 \\n'
     "noise line\\n**RESULTADO ERRADO**\\n**RESULTADO CORRETO**\\ntam=16; tempos: init=1, comp=2, fim=3, tot=6\\n"

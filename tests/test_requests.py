@@ -4,7 +4,8 @@ import pytest
 
 from gridlens.functions.requests import typed_requests, validate_requests
 
-# (body, status, tamanho, geracoes); engine is the route when ok.
+# (body, status, tamanho, geracoes); engine is the route when ok. The bodies, broken
+# ones included, are made up for the test.
 CASES = [
     ('{"engine":"spark","tamanho":3,"geracoes":1}', "ok", 3, 1),
     ('{"engine":"mpi","tamanho":2}', "ok", 2, 10),

@@ -16,6 +16,7 @@ REQ_SCHEMA = "request_id long, received_at timestamp_ntz, client string, body st
 
 
 def test_request_intake_with_restart(spark, scratch):
+    # Requests and redeliveries made up for the test.
     t = dt.datetime(2026, 3, 1)
     first = [
         [(1, t, "a", '{"engine":"mpi"}'), (2, t, "a", "[1]")],
