@@ -89,14 +89,17 @@ def _runs(runs: DataFrame, value: str) -> DataFrame:
 def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
     """Every in-bounds position: ``sparse``'s value where it has one, else 0.
 
-    ``sparse`` holds unique in-bounds ``board_id, r, c`` rows with ``value``.
+    ``sparse`` holds unique in-bounds ``board_id, r, c`` rows with ``value``
+    (and, if it carries them, the board extent, which saves a join).
     Within each board row, the empty run after each sparse position (and the
     one before the first) is found with a window over that row's sparse
     positions and expanded locally; rows without any sparse position are
     filled from the board extent. No dense row is ever shuffled.
     """
-    b = valid_boards(boards)
-    with_extent = sparse.join(b, "board_id")
+    if "n_cols" in sparse.columns:
+        with_extent = sparse
+    else:
+        with_extent = sparse.join(valid_boards(boards), "board_id")
     row = Window.partitionBy("board_id", "r").orderBy("c")
     marked = with_extent.select(
         "board_id",
@@ -124,7 +127,8 @@ def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
 
 def densify(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
     """Every in-bounds position with its cell value, 0 where no cell exists."""
-    return fill_gaps(cells_with_values.select(*KEY, "v"), boards, "v")
+    extent = ["n_cols"] if "n_cols" in cells_with_values.columns else []
+    return fill_gaps(cells_with_values.select(*KEY, "v", *extent), boards, "v")
 
 
 def focal_sum(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
@@ -136,8 +140,9 @@ def focal_sum(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
     """
     contributions = scatter(
         cells_with_values.where(F.col("v") != 0), include_self=False, carry=["v"]
-    ).select(*KEY, "v")
-    sums = contributions.groupBy(*KEY).agg(F.sum("v").cast("long").alias("focal_sum"))
+    ).select(*KEY, "n_cols", "v")
+    # scatter() needs the extent, so the cells always carry n_cols here.
+    sums = contributions.groupBy(*KEY, "n_cols").agg(F.sum("v").cast("long").alias("focal_sum"))
     return fill_gaps(sums, boards, "focal_sum")
 
 
