@@ -10,6 +10,7 @@ aggregate (one hot board would otherwise land in a single task).
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,21 +76,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def materialize(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
-    ``reliable`` writes the rows as a Parquet table below the shared folder
-    and reads them back: the copy survives the loss of any executor, and
-    later plans see its real size (a checkpoint would keep the statistics
-    estimated for the original plan, which compound across loop rounds).
-    Otherwise the result is cached; lost cache blocks are recomputed from
-    the kept lineage.
+    The rows are written as a Parquet table below the shared folder and read
+    back: the copy survives the loss of any executor, and later plans see its
+    real size (a checkpoint would keep the statistics estimated for the
+    original plan, which compound across loop rounds). ``replaces`` names an
+    earlier result of this function that is no longer needed; its table is
+    removed once the new one is complete.
     """
-    if reliable:
-        spark = df.sparkSession
-        path = scratch_path(spark, "state")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    cached = df.persist()
-    cached.count()
-    return cached
+    spark = df.sparkSession
+    path = scratch_path(spark, "state")
+    df.write.parquet(path)
+    if replaces is not None:
+        discard(replaces)
+    result = spark.read.parquet(path)
+    _WRITTEN[result] = path
+    return result
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the table behind a result of ``materialize``; any other DataFrame is left alone."""
+    path = _WRITTEN.pop(df, None)
+    if path is not None:
+        jvm = df.sparkSession.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
