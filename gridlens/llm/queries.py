@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import (
+    decontamination,
     language_id,
     quality_rules,
     secrets,
@@ -98,3 +99,9 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them."""
     return segmentation.encode_documents(read(spark, base_dir, "documents"), tokenizer_file())
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and the items they come from."""
+    docs, items = read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark")
+    return decontamination.find_contamination(docs, items)
