@@ -59,6 +59,11 @@ def _whole_windows(words: Column, span: Column, spans: list[int]) -> Column:
     return chosen
 
 
+def row_key() -> Column:
+    """Identifies a row by id and text, since an id may come with several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Shared words and items of every document.
 
@@ -66,10 +71,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fewer. A document word inside an occurrence of any window is hit; with 5%
     of its words hit, a document is contaminated. Null texts have no words,
     items without an id mark words but are not listed, and repeated rows give
-    repeated results.
+    repeated results. ``key`` is the row's ``row_key``.
     """
-    key = F.xxhash64("doc_id", "text").alias("key")
-    texts = docs.select("doc_id", "text", key)
+    texts = docs.select("doc_id", "text", row_key().alias("key"))
     items = (
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("item"))
         .filter(F.size("item") > 0)
@@ -143,6 +147,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .join(hits, "key", "left")
         .select(
             "doc_id",
+            "key",
             "n_words",
             F.coalesce("n_hit", none).alias("n_hit"),
             F.coalesce(F.size("items").cast("long"), none).alias("n_items"),

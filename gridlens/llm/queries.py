@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from gridlens.llm import (
     decontamination,
     language_id,
+    near_duplicates,
     quality_rules,
+    repeated_passages,
     secrets,
     segmentation,
     sharding,
@@ -104,4 +106,15 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words of every document that lie in benchmark passages, and the items they come from."""
     docs, items = read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark")
-    return decontamination.find_contamination(docs, items)
+    return decontamination.find_contamination(docs, items).drop("key")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, and the one of each class that stays."""
+    classes = near_duplicates.near_duplicate_classes(read(spark, base_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    return repeated_passages.remove_repeats(read(spark, base_dir, "documents"))

@@ -121,13 +121,12 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def scan_secrets(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", redacted: bool = False
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Secrets of every row: counts by fixed format, a digest of those spans, and all spans.
 
     Spans are written ``kind:start:end`` in code points, the end exclusive. A
-    null or empty text has none. With ``redacted``, the text comes back too,
-    with each secret replaced by a mark (null stays null).
+    null or empty text has none.
     """
     columns = ["id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
     types = ["", "long", "long", "long", "string", "string"]
@@ -135,7 +134,7 @@ def scan_secrets(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meter = NoveltyMeter()
         for batch in batches:
-            counts, digests, listed, clean = ([], [], []), [], [], []
+            counts, digests, listed = ([], [], []), [], []
             for value in batch.column(1):
                 text = value.as_py()
                 found = find_secrets(text or "", meter)
@@ -144,15 +143,26 @@ def scan_secrets(
                 base = _joined([s for s in found if s[2] < 3])
                 digests.append(hashlib.sha256(base.encode()).hexdigest())
                 listed.append(_joined(found))
-                if redacted:
-                    clean.append(redact(text, found) if found else text)
             arrays = [batch.column(0), *(pa.array(c, pa.int64()) for c in counts)]
             arrays += [pa.array(digests, pa.string()), pa.array(listed, pa.string())]
-            if redacted:
-                arrays.append(pa.array(clean, pa.string()))
-            yield pa.record_batch(arrays, columns + ["text"] * redacted)
+            yield pa.record_batch(arrays, columns)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     types[0] = rows.schema["id"].dataType.simpleString()
-    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, types)) + ", text string" * redacted
+    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, types))
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)
+
+
+def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The same rows and columns, with each secret in the text replaced by a mark; null stays null."""
+    at = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meter = NoveltyMeter()
+        for batch in batches:
+            texts = (t.as_py() for t in batch.column(at))
+            clean = [t and redact(t, find_secrets(t, meter)) for t in texts]
+            columns = [*batch.columns[:at], pa.array(clean, pa.string()), *batch.columns[at + 1 :]]
+            yield pa.record_batch(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)
