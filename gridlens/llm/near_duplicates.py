@@ -8,9 +8,13 @@ Jaccard similarity. Bands of draws give candidate pairs, whose similarity is
 then computed exactly; linked texts form a class.
 
 Equal texts are one node from the start. Inside a bucket, nodes are compared
-with a leader first, and only nodes that are still in different classes
-afterwards are compared with each other. No pair of different classes in a
-bucket goes untested, and a bucket of many copies costs one comparison each.
+with a leader first: the text that shares the most draws with others, usually
+the original of many copies, then another one in each bucket. Nodes that are
+still in different classes are then compared with each other. Buckets with
+more than ``OPEN_CLASSES`` classes left are the exception: they come from
+hundreds of edited copies whose mutual similarity lies just below the limit,
+and testing all pairs would grow with the square of their number. There each
+text is compared with the leaders of all its buckets only.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 10
 DRAWS_PER_BAND = 3
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
+OPEN_CLASSES = 50
 WORD_BUCKETS = 1 << 16
 _WORD_BYTES = byte_set((48, 57), (65, 90), (97, 122), (128, 255))
 _ROW_SHIFT = np.uint64(48)
@@ -193,8 +198,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")
     )
     members = nodes.select("node", "first_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-    members = materialize(members.join(shared.filter("lo != hi").select("band"), "band"))
+    shared = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"), F.count("*").alias("size"))
+    members = materialize(members.join(shared.filter("lo != hi").select("band", "size"), "band"))
     wanted = members.select("node", "first_id").distinct()
     texts = materialize(
         rows.join(wanted, (rows["node"] == wanted["node"]) & rows["doc_id"].eqNullSafe(wanted["first_id"]))
@@ -202,20 +207,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         .dropDuplicates(["node"])
     )
 
-    state = members.select("band", "node", F.col("node").alias("class"))
+    # How many draws of other texts a node shares; the original of many copies shares the most.
+    central = materialize(members.groupBy("node").agg(F.sum("size").alias("central")))
+    members = members.join(central, "node")
+    state = members.select("band", "node", "central", F.col("node").alias("class"))
     links = tested = None
     for step in range(LEADER_ROUNDS + 1):
         if step < LEADER_ROUNDS:
-            order = F.xxhash64("node", F.lit(step))
+            order = F.col("central") if step == 0 else F.xxhash64("node", "band", F.lit(step))
             leaders = state.groupBy("band").agg(
-                F.min_by(F.struct("node", "class"), F.struct(order, "node")).alias("leader")
+                F.max_by(F.struct("node", "class"), F.struct(order, "node")).alias("leader")
             )
             pairs = state.join(leaders, "band").filter(F.col("class") != F.col("leader.class"))
             pairs = pairs.select(F.col("leader.node").alias("x"), F.col("node").alias("y"))
         else:
             # Buckets that still hold several classes: every pair of nodes from different ones.
-            open_bands = state.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"))
-            rest = state.join(open_bands.filter("lo != hi").select("band"), "band")
+            held = state.groupBy("band", "class").agg(F.count("*")).groupBy("band")
+            left = held.agg(F.count("*").alias("classes"))
+            left = left.filter((F.col("classes") > 1) & (F.col("classes") <= OPEN_CLASSES))
+            rest = state.join(left.select("band"), "band")
             other = rest.withColumnsRenamed({"node": "y", "class": "class_y"})
             pairs = rest.join(other, "band").filter("class < class_y").select(F.col("node").alias("x"), "y")
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -228,7 +238,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         classes = connected_components(links)
         state = (
             members.join(classes, "node", "left")
-            .select("band", "node", F.coalesce("component", "node").alias("class"))
+            .select("band", "node", "central", F.coalesce("component", "node").alias("class"))
         )
 
     classed = signed.select("doc_id", "node").join(classes, "node", "left")

@@ -8,14 +8,14 @@ the smallest hash. Equal stretches have the same anchor at the same place.
 Suffixes are range-partitioned by their leading bytes with sampled splitters,
 sorted in each partition and compared with their neighbours, also across the
 partitions' borders. Anchors whose whole surroundings repeat settle all
-stretches there at once. Only near the ends of a repeat are single stretches
-sorted and compared in the same way.
+stretches there at once. Near the ends of a repeat, groups of neighbouring stretches and
+then single ones are sorted and compared in the same way.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from gridlens.session import discard, materialize
 SPAN = 200
 GRAM = 40
 REACH = SPAN - GRAM
+GROUP = 16
 _AT_BITS = np.uint64(24)
 _BLOCK = 1 << 19
 SUFFIX = "key long, context long, node long, at int"
@@ -91,20 +92,47 @@ def _anchor_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield _batch(key, around, nodes[block.first + row], at - block.starts[row])
 
 
-def _stretch_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (node, text, anchors): every stretch that has one of these anchors."""
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Block, np.ndarray]]:
+    """From (node, text, positions): nodes and texts in blocks, with positions in the block."""
     for batch in batches:
         nodes, lists = batch.column(0).to_numpy(), batch.column(2)
         for block in blocks(batch.column(1), _BLOCK):
-            hasher = Hasher.of_bytes(block.data)
-            starts, at = _anchors(block, hasher)
             part = lists.slice(block.first, block.last - block.first)
-            size = part.value_lengths().to_numpy()
-            wanted = part.flatten().to_numpy() + np.repeat(block.starts, size)
-            starts = starts[np.isin(at, wanted)]
-            row = np.searchsorted(block.ends, starts, "right")
-            key = _leading(block.data, starts, hasher.slices(starts, starts + SPAN))
-            yield _batch(key, key, nodes[block.first + row], starts - block.starts[row])
+            shift = np.repeat(block.starts, part.value_lengths().to_numpy())
+            yield nodes[block.first : block.last], block, part.flatten().to_numpy() + shift
+
+
+def _group_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Groups of neighbouring stretches of the listed anchors.
+
+    A group is named by its last start. The gram is what all its stretches
+    have in common: if that is unique, so is each of them. The context is
+    all they cover: if that repeats, so does each of them.
+    """
+    for nodes, block, anchors in _wanted(batches):
+        hasher = Hasher.of_bytes(block.data)
+        starts, at = _anchors(block, hasher)
+        mine = np.isin(at, anchors)
+        starts, at = starts[mine], at[mine]
+        last = np.unique(at - (at - starts) // GROUP * GROUP)
+        row = np.searchsorted(block.ends, last, "right")
+        lo = np.maximum(block.starts[row], last - GROUP + 1)
+        hi = np.minimum(block.ends[row], last + SPAN)
+        around = mix(hasher.slices(lo, hi) + (last - lo).astype(np.uint64)).view(np.int64)
+        key = _leading(block.data, last, hasher.slices(last, last + SPAN - GROUP + 1))
+        yield _batch(key, around, nodes[row], last - block.starts[row])
+
+
+def _stretch_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every single stretch of the listed groups."""
+    for nodes, block, groups in _wanted(batches):
+        hasher = Hasher.of_bytes(block.data)
+        row = np.repeat(np.searchsorted(block.ends, groups, "right"), GROUP)
+        starts = (groups[:, None] - np.arange(GROUP)).ravel()
+        inside = (starts >= block.starts[row]) & (starts + SPAN <= block.ends[row])
+        starts, row = starts[inside], row[inside]
+        key = _leading(block.data, starts, hasher.slices(starts, starts + SPAN))
+        yield _batch(key, np.zeros(len(key), np.int64), nodes[row], starts - block.starts[row])
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +193,22 @@ def _repeats(suffixes: DataFrame, unique_too: bool) -> DataFrame:
     )
 
 
+def _settle(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Positions around which everything repeats, and those to look at more closely.
+
+    Suffixes with a unique gram are in neither. Where one gram has several
+    contexts, each context is looked at once. ``suffixes`` is used up.
+    """
+    shared = materialize(_repeats(suffixes, unique_too=False).filter("repeated"))
+    discard(suffixes)
+    turned = shared.select(F.col("context").alias("key"), F.col("key").alias("context"), "node", "at")
+    settled = materialize(_repeats(turned, unique_too=True))
+    discard(shared)
+    open_grams = settled.filter("not repeated").select("context").distinct()
+    closer = settled.filter("first or not repeated").join(open_grams, "context", "left_semi")
+    return settled.filter("repeated").select("node", "at"), materialize(closer.select("node", "at"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What stays of (node, text, starts, ends) without the listed ranges."""
     for batch in batches:
@@ -201,30 +245,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     long = texts.filter(F.octet_length("text") >= SPAN)
     anchors = materialize(long.select("node", "text").mapInArrow(_anchor_suffixes, SUFFIX))
-    shared = materialize(_repeats(anchors, unique_too=False).filter("repeated").drop("repeated", "first"))
-    discard(anchors)
-
-    # Sorted again by all that surrounds the anchor; ``context`` now holds the gram.
-    settled = materialize(
-        _repeats(shared.select(F.col("context").alias("key"), F.col("key").alias("context"), "node", "at"), True)
-    )
-    open_grams = settled.filter("not repeated").select("context").distinct()
-    compared = settled.filter("first or not repeated").join(open_grams, "context", "left_semi")
-    touched = shared.select("node").distinct().join(nodes, "node")
+    settled, closer = _settle(anchors)
+    touched = settled.union(closer).select("node").distinct().join(nodes, "node")
     sources = materialize(
         long.join(touched, (long["node"] == touched["node"]) & long["doc_id"].eqNullSafe(touched["first_id"]))
         .select(long["node"], "text", "copies")
         .dropDuplicates(["node"])
     )
-    wanted = compared.groupBy("node").agg(F.collect_set("at").alias("anchors"))
-    stretches = materialize(
-        sources.join(wanted, "node").select("node", "text", "anchors").mapInArrow(_stretch_suffixes, SUFFIX)
-    )
-    ends = _repeats(stretches, unique_too=False).filter("repeated")
+
+    def suffixes_at(places: DataFrame, of: Callable) -> DataFrame:
+        listed = places.groupBy("node").agg(F.collect_set("at").alias("places"))
+        rows = sources.join(listed, "node").select("node", "text", "places")
+        return materialize(rows.mapInArrow(of, SUFFIX))
+
+    settled_groups, edges = _settle(suffixes_at(closer, _group_suffixes))
+    single = _repeats(suffixes_at(edges, _stretch_suffixes), unique_too=False).filter("repeated")
 
     at = F.col("at")
-    ranges = settled.filter("repeated").select("node", (at - REACH).alias("start"), (at + SPAN).alias("end"))
-    ranges = ranges.union(ends.select("node", at, at + SPAN))
+    ranges = settled.select("node", (at - REACH).alias("start"), (at + SPAN).alias("end"))
+    ranges = ranges.union(settled_groups.select("node", at - GROUP + 1, at + SPAN))
+    ranges = ranges.union(single.select("node", at, at + SPAN))
     ranges = ranges.groupBy("node").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     cut = (
         sources.filter("copies = 1")
