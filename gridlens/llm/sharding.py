@@ -58,8 +58,8 @@ def _propagate(parts: DataFrame, n_shards: int, quota: float, rounds: int) -> Da
         held = state.groupBy("group", "shard").agg(F.sum("n").alias("held"))
         load = {r["shard"]: r["n"] for r in held.groupBy("shard").agg(F.sum("held").alias("n")).collect()}
         room = F.array(*(F.lit(max(0.0, 1 - load.get(s, 0) / quota)) for s in range(n_shards)))
-        # One free shard is a candidate beside those that hold members, so that a group can
-        # leave shards that are all full.
+        # In every other round a group whose best shard is full may try another one; in the
+        # rounds between, documents that leave a full shard make room in it.
         free = F.pmod(F.xxhash64("group", F.lit(step)), F.lit(n_shards)).cast("int")
         totals = held.groupBy("group").agg(
             F.sum("held").alias("total"),
@@ -69,7 +69,7 @@ def _propagate(parts: DataFrame, n_shards: int, quota: float, rounds: int) -> Da
         wanted = totals.select(
             "group",
             "total",
-            F.when(F.element_at(room, F.col("top") + 1) > 0, F.col("top"))
+            F.when((F.element_at(room, F.col("top") + 1) > 0) | F.lit(step % 2 == 0), F.col("top"))
             .when(F.col("top_held") < F.col("total"), free)
             .otherwise(F.col("top"))
             .alias("target"),
@@ -89,13 +89,13 @@ def _propagate(parts: DataFrame, n_shards: int, quota: float, rounds: int) -> Da
             for s in range(n_shards)
         ]
         chance = F.element_at(F.array(*(F.lit(float(a)) for a in admitted)), F.col("target") + 1)
-        draw = F.pmod(F.xxhash64("group", F.lit(step), F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
+        draw = F.pmod(F.xxhash64("group", "origin", F.lit(step)), F.lit(1 << 20)) / (1 << 20)
         moved = F.when(draw < chance, F.col("target")).otherwise(F.col("shard"))
         state = materialize(asked.select("group", "origin", "n", moved.alias("shard")), replaces=state)
     return state
 
 
-def shard_documents(docs: DataFrame, n_shards: int, rounds: int = 6) -> DataFrame:
+def shard_documents(docs: DataFrame, n_shards: int, rounds: int = 8) -> DataFrame:
     """Give every row a shard from 0 and a gapless slot in it; shard counts differ by one at most.
 
     ``size`` is the UTF-8 length plus 8 and ``text_crc32`` the checksum of the
