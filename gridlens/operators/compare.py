@@ -1,9 +1,9 @@
 """Comparing boards with expected shapes.
 
-Shapes are small, fixed patterns. A shape is read with a proven size bound
-(at most ``MAX_SHAPE_CELLS`` rows, checked with a bounded read) and then used
-as a literal offset array, so no operator here joins cells against shapes:
-each cell tests or emits its own shape offsets.
+Matching a board with an anchored shape joins cells and shape cells by their
+position relative to the anchor, so a shape may have any size. Searching for
+shapes anywhere reads the shape table, a small and fixed list of patterns, and
+lets each cell test or emit the offsets in it.
 """
 
 from __future__ import annotations
@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.cells import valid_boards
 
-MAX_SHAPE_CELLS = 10_000
-
 
 def shape_cells(shapes: DataFrame, shape_id: str | None = None) -> list[tuple[str, int, int]]:
-    """The cells of one shape (or all shapes) as ``(shape_id, r, c)``, size-checked."""
+    """The cells of one shape (or all shapes) as ``(shape_id, r, c)``."""
     rows = shapes if shape_id is None else shapes.where(F.col("shape_id") == shape_id)
-    got = rows.select("shape_id", "r", "c").distinct().limit(MAX_SHAPE_CELLS + 1).collect()
-    if len(got) > MAX_SHAPE_CELLS:
-        raise ValueError(f"shape table exceeds {MAX_SHAPE_CELLS} cells")
+    got = rows.select("shape_id", "r", "c").distinct().collect()
     if shape_id is not None and not got:
         raise ValueError(f"unknown shape {shape_id!r}")
     return sorted((s, int(r), int(c)) for s, r, c in got)
@@ -43,18 +39,19 @@ def match_pattern(cells: DataFrame, boards: DataFrame, shapes: DataFrame, shape_
     """
     if anchor not in ("top_left", "bottom_right"):
         raise ValueError("anchor must be top_left or bottom_right")
-    pts = shape_cells(shapes, shape_id)
-    n_expected = len(pts)
-    max_r = max(r for _, r, _ in pts)
-    max_c = max(c for _, _, c in pts)
+    shape = shapes.where(F.col("shape_id") == shape_id).select(F.col("r").alias("sr"), F.col("c").alias("sc")).distinct()
+    n_expected, max_r, max_c = shape.agg(F.count(F.lit(1)), F.max("sr"), F.max("sc")).first()
+    if not n_expected:
+        raise ValueError(f"unknown shape {shape_id!r}")
     if anchor == "top_left":
         off_r, off_c = F.lit(0).cast("long"), F.lit(0).cast("long")
     else:
         off_r, off_c = F.col("n_rows") - 1 - max_r, F.col("n_cols") - 1 - max_c
-    expected = F.array(*[F.struct(F.lit(r).cast("long"), F.lit(c).cast("long")) for _, r, c in pts])
-    hit = F.array_contains(expected, F.struct(F.col("r") - off_r, F.col("c") - off_c))
-    per_board = cells.groupBy("board_id").agg(
-        F.count(F.lit(1)).alias("n_cells"), F.count_if(hit).alias("n_matched")
+    placed = cells.select("board_id", (F.col("r") - off_r).alias("sr"), (F.col("c") - off_c).alias("sc"))
+    per_board = (
+        placed.join(shape.withColumn("hit", F.lit(True)), ["sr", "sc"], "left")
+        .groupBy("board_id")
+        .agg(F.count(F.lit(1)).alias("n_cells"), F.count("hit").alias("n_matched"))
     )
     out = valid_boards(boards).join(per_board, "board_id", "left").select(
         "board_id",

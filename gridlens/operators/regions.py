@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.cells import KEY
 from gridlens.operators.neighbors import STENCIL
-from gridlens.session import materialize
+from gridlens.session import discard, materialize
 
 TILE = 256
 LOCAL_OUTPUT = "board_id string, r long, c long, lr long, lc long"
@@ -77,7 +77,7 @@ def _node(prefix: str) -> F.Column:
     return F.struct(F.col(f"{prefix}r").alias("r"), F.col(f"{prefix}c").alias("c"))
 
 
-def connected_regions(cells: DataFrame, tile: int = TILE, max_rounds: int = 10_000) -> DataFrame:
+def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
     """``board_id, r, c, region_r, region_c, region_size`` for every cell.
 
     ``cells`` must carry the extent (see :func:`clean_cells`).
@@ -128,7 +128,7 @@ def connected_regions(cells: DataFrame, tile: int = TILE, max_rounds: int = 10_0
 
     both = edges.unionByName(edges.select("board_id", F.col("b").alias("a"), F.col("a").alias("b")))
     labels = materialize(both.select("board_id", F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:  # labels only decrease, so this ends
         sent = both.join(labels.withColumnRenamed("node", "b"), ["board_id", "b"]).select(
             "board_id", F.col("a").alias("node"), "label"
         )
@@ -142,11 +142,10 @@ def connected_regions(cells: DataFrame, tile: int = TILE, max_rounds: int = 10_0
         changed = (
             nxt.alias("n").join(labels.alias("o"), ["board_id", "node"]).where(F.col("n.label") != F.col("o.label")).limit(1).count()
         )
+        discard(labels)
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected regions did not converge")
 
     final = local.select("board_id", "r", "c", _node("l").alias("node")).join(labels, ["board_id", "node"], "left").select(
         "board_id", "r", "c", F.coalesce("label", "node").alias("label")

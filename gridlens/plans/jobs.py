@@ -13,6 +13,8 @@ the saved state also cuts the plan lineage between passes.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,18 @@ def resumable_passes(
     return state
 
 
+def _state_root(out_dir: str, job: str, start: DataFrame, rule: Rule) -> str:
+    """Folder of the saved passes of one job, rule and input.
+
+    The name holds a checksum of the input rows, so a rerun over other data or
+    with another rule starts afresh, and only the same run resumes.
+    """
+    rows = start.select(F.xxhash64(*KEY, *EXTENT).alias("h"))
+    n, mixed = rows.agg(F.count("h"), F.bit_xor("h")).first()
+    text = f"{rule!r}|{n}|{mixed}"
+    return _out(out_dir, f"state-{job}-{hashlib.sha256(text.encode()).hexdigest()[:16]}")
+
+
 def _versions_upto(spark: SparkSession, root: str, k: int) -> list[int]:
     return [v for v in committed_versions(spark, root) if v <= k]
 
@@ -84,7 +98,7 @@ def run_smoothing(
     """Apply ``rule`` ``k`` times; write ``cells`` and per-board ``population``."""
     boards = read_table(spark, base_dir, "boards")
     start = ops.clean_cells(read_table(spark, base_dir, "board_cells"), boards)
-    final = resumable_passes(spark, start, rule, k, _out(out_dir, "state"))
+    final = resumable_passes(spark, start, rule, k, _state_root(out_dir, "smoothing", start, rule))
     cells_path = _out(out_dir, "cells")
     final.select(*KEY).write.mode("overwrite").parquet(cells_path)
     ops.population(final, boards).write.mode("overwrite").parquet(_out(out_dir, "population"))
@@ -105,7 +119,7 @@ def run_board_verdict(
     boards = read_table(spark, base_dir, "boards")
     shapes = read_table(spark, base_dir, "shapes")
     start = ops.clean_cells(read_table(spark, base_dir, "board_cells"), boards)
-    final = resumable_passes(spark, start, LIFE, k, _out(out_dir, "state"))
+    final = resumable_passes(spark, start, LIFE, k, _state_root(out_dir, "verdict", start, LIFE))
     m = ops.match_pattern(final, boards, shapes, shape_id, "bottom_right").withColumn(
         "passes", F.lit(k).cast("long")
     )

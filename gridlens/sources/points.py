@@ -24,11 +24,7 @@ def finite(col: Column) -> Column:
 
 
 def _cell_index(col: Column) -> Column:
-    # floor() of a double beyond the long range is not a cell index; such a
-    # coordinate saturates to the long range so it can still be grouped, and
-    # it is always out of bounds.
-    lo, hi = -9.2e18, 9.2e18
-    return F.floor(F.least(F.greatest(col, F.lit(lo)), F.lit(hi))).cast("long")
+    return F.floor(col).cast("long")
 
 
 def to_cells(df: DataFrame, board: str = "board_id", x: str = "x", y: str = "y") -> DataFrame:

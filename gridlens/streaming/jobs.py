@@ -72,7 +72,7 @@ def start_request_counts(spark: SparkSession, source_dir: str, out_dir: str, che
     deduped = read_stream(spark, "run_requests", source_dir).dropDuplicates(["request_id"])
     counts = (
         validate_requests(deduped)
-        .groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "status")
+        .groupBy(F.window("received_at", "1 hour")["start"].alias("window_start"), "status")
         .agg(F.count(F.lit(1)).alias("n_requests"))
     )
 
