@@ -9,12 +9,12 @@ then computed exactly; linked texts form a class.
 
 Equal texts are one node from the start. Inside a bucket, nodes are compared
 with a leader first: the text that shares the most draws with others, usually
-the original of many copies, then another one in each bucket. Nodes that are
-still in different classes are then compared with each other. Buckets with
-more than ``OPEN_CLASSES`` classes left are the exception: they come from
-hundreds of edited copies whose mutual similarity lies just below the limit,
-and testing all pairs would grow with the square of their number. There each
-text is compared with the leaders of all its buckets only.
+the original of many copies. Nodes that are still in different classes are
+then compared with each other. Buckets with more than ``OPEN_CLASSES`` classes
+left are the exception: they come from hundreds of edited copies whose mutual
+similarity lies just below the limit, and testing all pairs would grow with
+the square of their number. There each text is compared with further leaders
+of all its buckets only.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 10
 DRAWS_PER_BAND = 3
-LEADER_ROUNDS = 3
+MORE_LEADERS = 2
 OPEN_CLASSES = 50
 WORD_BUCKETS = 1 << 16
 _WORD_BYTES = byte_set((48, 57), (65, 90), (97, 122), (128, 255))
@@ -169,6 +169,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: flo
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _with_leader(state: DataFrame, order: Column) -> DataFrame:
+    """(x, y): the leader of each bucket with every node of another class there."""
+    leaders = state.groupBy("band").agg(
+        F.max_by(F.struct("node", "class"), F.struct(order, "node")).alias("leader")
+    )
+    apart = state.join(leaders, "band").filter(F.col("class") != F.col("leader.class"))
+    return apart.select(F.col("leader.node").alias("x"), F.col("node").alias("y"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, node, class_id, kept) of every row of ``docs``.
 
@@ -211,35 +224,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     central = materialize(members.groupBy("node").agg(F.sum("size").alias("central")))
     members = members.join(central, "node")
     state = members.select("band", "node", "central", F.col("node").alias("class"))
-    links = tested = None
-    for step in range(LEADER_ROUNDS + 1):
-        if step < LEADER_ROUNDS:
-            order = F.col("central") if step == 0 else F.xxhash64("node", "band", F.lit(step))
-            leaders = state.groupBy("band").agg(
-                F.max_by(F.struct("node", "class"), F.struct(order, "node")).alias("leader")
-            )
-            pairs = state.join(leaders, "band").filter(F.col("class") != F.col("leader.class"))
-            pairs = pairs.select(F.col("leader.node").alias("x"), F.col("node").alias("y"))
-        else:
-            # Buckets that still hold several classes: every pair of nodes from different ones.
-            held = state.groupBy("band", "class").agg(F.count("*")).groupBy("band")
-            left = held.agg(F.count("*").alias("classes"))
-            left = left.filter((F.col("classes") > 1) & (F.col("classes") <= OPEN_CLASSES))
-            rest = state.join(left.select("band"), "band")
-            other = rest.withColumnsRenamed({"node": "y", "class": "class_y"})
-            pairs = rest.join(other, "band").filter("class < class_y").select(F.col("node").alias("x"), "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        tested = pairs if tested is None else tested.union(pairs)
-        found = materialize(_verified(pairs, texts, rarity, similarity))
-        links = found if links is None else links.union(found)
-        classes = connected_components(links)
-        state = (
-            members.join(classes, "node", "left")
-            .select("band", "node", "central", F.coalesce("component", "node").alias("class"))
-        )
+    pairs = materialize(_ordered(_with_leader(state, F.col("central"))))
+    links = materialize(_verified(pairs, texts, rarity, similarity))
+    classes = connected_components(links)
+
+    state = members.join(classes, "node", "left").select(
+        "band", "node", "central", F.coalesce("component", "node").alias("class")
+    )
+    left = state.groupBy("band", "class").agg(F.count("*")).groupBy("band").agg(F.count("*").alias("classes"))
+    state = materialize(state.join(left.filter("classes > 1"), "band"))
+    few = state.filter(F.col("classes") <= OPEN_CLASSES)
+    other = few.select("band", F.col("node").alias("y"), F.col("class").alias("class_y"))
+    more = few.join(other, "band").filter("class < class_y").select(F.col("node").alias("x"), "y")
+    many = state.filter(F.col("classes") > OPEN_CLASSES)
+    for turn in range(MORE_LEADERS):
+        more = more.union(_with_leader(many, F.xxhash64("node", "band", F.lit(turn))))
+    more = materialize(_ordered(more).join(pairs, ["a", "b"], "left_anti"))
+    classes = connected_components(links.union(_verified(more, texts, rarity, similarity)))
 
     classed = signed.select("doc_id", "node").join(classes, "node", "left")
     classed = classed.withColumn("class", F.coalesce("component", "node"))

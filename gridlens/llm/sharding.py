@@ -74,9 +74,10 @@ def _propagate(parts: DataFrame, n_shards: int, quota: float, rounds: int) -> Da
             .otherwise(F.col("top"))
             .alias("target"),
         )
-        # A group beyond one quota spreads over as many shards as it needs, and no more.
+        # A group beyond one quota spreads over as many shards as it needs, always the same.
         spread = F.ceil(F.col("total") / F.lit(quota)).cast("int")
-        target = F.pmod(F.col("target") + F.pmod(F.col("origin"), spread), F.lit(n_shards)).cast("int")
+        home = F.pmod(F.xxhash64("group"), F.lit(n_shards)) + F.pmod(F.col("origin"), spread)
+        target = F.when(spread > 1, F.pmod(home, F.lit(n_shards))).otherwise(F.col("target")).cast("int")
         asked = state.join(wanted, "group").withColumn("target", target)
         moving = asked.filter("target != shard").groupBy("target").agg(F.sum("n").alias("n"))
         inflow = {r["target"]: r["n"] for r in moving.collect()}
