@@ -119,7 +119,7 @@ def shard_documents(docs: DataFrame, n_shards: int, rounds: int = 8) -> DataFram
     total = rows.count()
     parts = rows.filter(~F.col("alone")).groupBy("group", "origin").agg(F.count("*").alias("n"))
     linked = parts.groupBy("group").agg(F.sum("n").alias("total")).filter("total > 1").select("group")
-    placed = _propagate(parts.join(linked, "group"), n_shards, total / n_shards, rounds)
+    placed = _propagate(parts.join(linked, "group"), n_shards, max(1.0, total / n_shards), rounds)
     placed = placed.select("group", "origin", "shard", F.lit(True).alias("linked"))
     rows = rows.join(placed, ["group", "origin"], "left").withColumn(
         "linked", F.coalesce("linked", F.lit(False)) & ~F.col("alone")
