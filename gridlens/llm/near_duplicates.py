@@ -9,12 +9,12 @@ then computed exactly; linked texts form a class.
 
 Equal texts are one node from the start. Inside a bucket, nodes are compared
 with a leader first: the text that shares the most draws with others, usually
-the original of many copies. Nodes that are still in different classes are
-then compared with each other. Buckets with more than ``OPEN_CLASSES`` classes
-left are the exception: they come from hundreds of edited copies whose mutual
-similarity lies just below the limit, and testing all pairs would grow with
-the square of their number. There each text is compared with further leaders
-of all its buckets only.
+the original of many copies. Every two nodes of a bucket that are still in
+different classes are then compared with each other. At least one of the two
+is outside the bucket's largest class, so only those nodes are looked up among
+all others. Where a bucket leaves few such pairs, they are listed and joined to
+their texts. Otherwise the texts are dealt out in blocks of bounded size, and
+each task compares two blocks and returns only links that join classes.
 """
 
 from __future__ import annotations
@@ -34,8 +34,11 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 10
 DRAWS_PER_BAND = 3
-MORE_LEADERS = 2
-OPEN_CLASSES = 50
+#: Up to so many pairs of a bucket are listed; more are compared block by block.
+LISTED_PAIRS = 2_500
+COMPARED_BYTES = 1 << 20
+#: Bytes that a text counts at least when blocks are sized.
+ROW_BYTES = 64
 WORD_BUCKETS = 1 << 16
 _WORD_BYTES = byte_set((48, 57), (65, 90), (97, 122), (128, 255))
 _ROW_SHIFT = np.uint64(48)
@@ -125,6 +128,32 @@ def similarities(left: Block, right: Block, rarity: np.ndarray) -> np.ndarray:
     return shared / np.maximum(total, 1e-9)
 
 
+def joining_links(block: Block, asks: np.ndarray, classes: np.ndarray, rarity: np.ndarray, least: float) -> list:
+    """Pairs of rows that join different classes, found by comparing rows in ``asks`` with all rows.
+
+    Rows that a found link has joined are not compared again.
+    """
+    key, weight = shingles(block, rarity)
+    row, n = _row(key), len(classes)
+    names, item = np.unique(key & np.uint64((1 << 48) - 1), return_inverse=True)
+    ends = np.searchsorted(row, np.arange(n), "right")
+    total = np.bincount(row, weight, n)
+    _, label = np.unique(classes, return_inverse=True)
+    mine = np.zeros(len(names), np.float32)
+    links = []
+    for at in np.flatnonzero(asks):
+        own = slice(ends[at - 1] if at else 0, ends[at])
+        mine[item[own]] = weight[own]
+        shared = np.bincount(row, np.minimum(mine[item], weight), n)
+        mine[item[own]] = 0
+        alike = shared >= least * np.maximum(total + total[at] - shared, 1e-9)
+        joined, first = np.unique(label[alike], return_index=True)
+        other = joined != label[at]
+        links += [(at, to) for to in np.flatnonzero(alike)[first[other]]]
+        label[np.isin(label, joined[other])] = label[at]
+    return links
+
+
 def word_rarity(texts: DataFrame) -> np.ndarray:
     """Inverse document frequency by word bucket, over all rows of ``texts`` (text).
 
@@ -169,13 +198,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray, least: flo
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _with_leader(state: DataFrame, order: Column) -> DataFrame:
-    """(x, y): the leader of each bucket with every node of another class there."""
-    leaders = state.groupBy("band").agg(
-        F.max_by(F.struct("node", "class"), F.struct(order, "node")).alias("leader")
+def _with_leader(state: DataFrame) -> DataFrame:
+    """(x, y): the leader of each bucket with every other node there."""
+    leaders = state.groupBy("band").agg(F.max_by("node", F.struct("central", "node")).alias("x"))
+    return state.join(leaders, "band").filter("node != x").select("x", F.col("node").alias("y"))
+
+
+def _links_by_block(state: DataFrame, texts: DataFrame, rarity: np.ndarray, least: float) -> DataFrame:
+    """Links (a, b) between classes, from comparing the nodes of each bucket block by block.
+
+    ``state`` has band, node, class and main, the largest class of the bucket.
+    """
+    size = F.greatest(F.octet_length("text"), F.lit(ROW_BYTES)).alias("bytes")
+    asks = F.col("class") != F.col("main")
+    sized = materialize(state.join(texts.select("node", size), "node").withColumn("asks", asks))
+    held = sized.groupBy("band").agg(F.sum("bytes").alias("all"), F.sum(F.expr("if(asks, bytes, 0)")).alias("asking"))
+    parts = held.select(
+        "band",
+        F.ceil(F.col("all") / COMPARED_BYTES).cast("int").alias("blocks"),
+        F.ceil(F.col("asking") / COMPARED_BYTES).cast("int").alias("asking_blocks"),
     )
-    apart = state.join(leaders, "band").filter(F.col("class") != F.col("leader.class"))
-    return apart.select(F.col("leader.node").alias("x"), F.col("node").alias("y"))
+    dealt = sized.join(parts, "band")
+
+    def part(count: str) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(count)), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    found = dealt.select("band", "node", "class", F.lit(False).alias("asks"), part("blocks").alias("i"), every("asking_blocks").alias("j"))
+    asking = dealt.filter("asks").select("band", "node", "class", "asks", every("blocks").alias("i"), part("asking_blocks").alias("j"))
+    # A node that asks and is found in the same pair of blocks is one row.
+    both = found.union(asking).groupBy("band", "i", "j", "node", "class").agg(F.max("asks").alias("asks"))
+
+    def run(table: pa.Table) -> pa.Table:
+        nodes, classes, asks = (table[c].to_numpy() for c in ("node", "class", "asks"))
+        block = next(blocks(table["text"].combine_chunks(), 1 << 40))
+        links = np.array(joining_links(block, asks, classes, rarity, least), np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    return both.join(texts, "node").groupBy("band", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -223,24 +285,25 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # How many draws of other texts a node shares; the original of many copies shares the most.
     central = materialize(members.groupBy("node").agg(F.sum("size").alias("central")))
     members = members.join(central, "node")
-    state = members.select("band", "node", "central", F.col("node").alias("class"))
-    pairs = materialize(_ordered(_with_leader(state, F.col("central"))))
+    pairs = materialize(_ordered(_with_leader(members)))
     links = materialize(_verified(pairs, texts, rarity, similarity))
     classes = connected_components(links)
 
-    state = members.join(classes, "node", "left").select(
-        "band", "node", "central", F.coalesce("component", "node").alias("class")
+    state = members.join(classes, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+    largest = (
+        state.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
+        .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("nodes"))
+        .filter("nodes > most")
+        .select("band", "main", (F.expr("(nodes - most) * nodes") <= LISTED_PAIRS).alias("listed"))
     )
-    left = state.groupBy("band", "class").agg(F.count("*")).groupBy("band").agg(F.count("*").alias("classes"))
-    state = materialize(state.join(left.filter("classes > 1"), "band"))
-    few = state.filter(F.col("classes") <= OPEN_CLASSES)
+    state = materialize(state.join(largest, "band"))
+    few = state.filter("listed")
     other = few.select("band", F.col("node").alias("y"), F.col("class").alias("class_y"))
-    more = few.join(other, "band").filter("class < class_y").select(F.col("node").alias("x"), "y")
-    many = state.filter(F.col("classes") > OPEN_CLASSES)
-    for turn in range(MORE_LEADERS):
-        more = more.union(_with_leader(many, F.xxhash64("node", "band", F.lit(turn))))
-    more = materialize(_ordered(more).join(pairs, ["a", "b"], "left_anti"))
-    classes = connected_components(links.union(_verified(more, texts, rarity, similarity)))
+    more = few.filter("class != main").join(other, "band").filter("class != class_y")
+    more = _ordered(more.select(F.col("node").alias("x"), "y")).join(pairs, ["a", "b"], "left_anti")
+    links = links.union(_verified(more, texts, rarity, similarity))
+    links = links.union(_links_by_block(state.filter("not listed"), texts, rarity, similarity))
+    classes = connected_components(links)
 
     classed = signed.select("doc_id", "node").join(classes, "node", "left")
     classed = classed.withColumn("class", F.coalesce("component", "node"))

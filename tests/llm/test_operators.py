@@ -206,6 +206,28 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_in_crowded_buckets(spark, monkeypatch):
+    """Hundreds of edits of one text, many of them just under the limit, compared pair by pair."""
+    rng, original = random.Random(8), words(150, 8).split()
+    rows = []
+    for i in range(300):
+        edited = list(original)
+        for at in rng.sample(range(150), rng.randint(2, 5)):
+            edited[at] = f"edit{rng.randint(0, 3)}"
+        rows.append((i, " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def classes():
+        return {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+
+    monkeypatch.setattr(near_duplicates, "LISTED_PAIRS", 1 << 40)
+    listed = classes()
+    monkeypatch.setattr(near_duplicates, "LISTED_PAIRS", 0)
+    monkeypatch.setattr(near_duplicates, "COMPARED_BYTES", 1 << 16)
+    assert classes() == listed
+    assert 1 < len(set(listed.values())) < 300
+
+
 def test_contamination(spark, docs, texts, empty):
     passage = texts[11].split()[9:]
     items = [(1, " ".join(passage[:20]).upper()), (2, "one"), (3, None), (4, "..."), (5, words(15, 99))]
