@@ -184,7 +184,9 @@ def test_shards(spark, docs, empty):
     sizes = [len(v) for v in slots.values()]
     assert sum(sizes) == 602 and max(sizes) - min(sizes) <= 1
     copies = {r.shard for r in got if r.doc_id is not None and r.doc_id % 3 == 0}
-    assert len(copies) < 7  # ids alone would put them in all seven; three could hold them
+    assert len(copies) == 3  # 200 copies, and a shard holds 86
+    pairs = [{r.shard for r in got if r.doc_id in (i, i + 1)} for i in range(4, 300, 6)]
+    assert sum(len(p) == 1 for p in pairs) > 0.8 * len(pairs)
     assert sharding.shard_documents(docs, 24).count() == docs.count()
     assert sharding.shard_documents(empty, 3).count() == 0
 
