@@ -7,9 +7,11 @@ from gridlens.operators.cells import (
     clean_cells,
     clip,
     edge_cells,
+    hot_tiles,
     merge_cells,
     population,
     raw_cell_values,
+    repeated_boards,
     tile_rollup,
     top_cells_by_value,
     translate,
@@ -41,6 +43,7 @@ from gridlens.operators.rules import (
     classify_cells,
     iterate_rule,
     morphology,
+    pass_diff,
     population_history,
     run_until_stable,
     step,

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import materialize
+
 KEY = ["board_id", "r", "c"]
 EXTENT = ["n_rows", "n_cols"]
 
@@ -177,3 +179,44 @@ def tile_rollup(cells_with_values: DataFrame, tile: int = 16) -> DataFrame:
         .groupBy("board_id", "tr", "tc")
         .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("v").cast("long").alias("v_sum"))
     )
+
+
+def hot_tiles(cells: DataFrame, tile: int = 16, k: int = 10) -> DataFrame:
+    """Per board, the ``k`` tiles of side ``tile`` that hold the most cells, with their rank."""
+    if tile < 1 or k < 1:
+        raise ValueError("tile side and k must be at least 1")
+    tr, tc = (F.floor(F.col(x) / tile).cast("long").alias(f"t{x}") for x in ("r", "c"))
+    counts = cells.groupBy("board_id", tr, tc).agg(F.count(F.lit(1)).alias("n_cells"))
+    order = Window.partitionBy("board_id").orderBy(F.col("n_cells").desc(), "tr", "tc")
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+    return ranked.select("board_id", "rank", "tr", "tc", "n_cells")
+
+
+def repeated_boards(cells: DataFrame) -> DataFrame:
+    """Boards with exactly the same cells, in place or shifted as a whole.
+
+    A board is known by its number of cells and two 64-bit checksums of their
+    positions relative to its top-left corner, so no two boards are compared
+    with each other. ``dr, dc`` is the offset from the first such board.
+    """
+    corners = cells.groupBy("board_id").agg(F.min("r").alias("r0"), F.min("c").alias("c0"))
+    place = [F.col("r") - F.col("r0"), F.col("c") - F.col("c0")]
+    boards = materialize(
+        cells.join(corners, "board_id")
+        .groupBy("board_id", "r0", "c0")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.bit_xor(F.xxhash64(F.lit(1), *place)).alias("h1"),
+            F.bit_xor(F.xxhash64(F.lit(2), *place)).alias("h2"),
+        )
+    )
+    firsts = boards.groupBy("n", "h1", "h2").agg(
+        F.min(F.struct("board_id", "r0", "c0")).alias("first"), F.count(F.lit(1)).alias("n_boards")
+    )
+    return boards.join(firsts, ["n", "h1", "h2"]).select(
+        "board_id",
+        F.col("first.board_id").alias("first_board_id"),
+        "n_boards",
+        (F.col("r0") - F.col("first.r0")).alias("dr"),
+        (F.col("c0") - F.col("first.c0")).alias("dc"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.cells import EXTENT, KEY, population, valid_boards
@@ -144,6 +144,27 @@ def population_history(state: DataFrame, boards: DataFrame, rule: Rule = LIFE, k
     return out.select("board_id", "pass", "n_cells")
 
 
+def pass_diff(state: DataFrame, rule: Rule = LIFE, k: int = 4) -> DataFrame:
+    """Positions that appear or disappear in each of ``k`` passes."""
+    if k < 0:
+        raise ValueError("the number of passes must be >= 0")
+    gone = F.col("occupied") & ~rule.survives()
+    before = materialize(state.select(*KEY, *EXTENT))
+    frames = [_changes(before.where(F.lit(False)), gone, rule, 0)]
+    for i, after in enumerate(passes(before, rule, k, checkpoint_every=1), start=1):
+        frames.append(_changes(before, gone, rule, i))
+        before = after
+    return _union_all(frames)
+
+
+def _changes(state: DataFrame, gone: Column, rule: Rule, number: int) -> DataFrame:
+    change = F.when(rule.born(), "appeared").when(gone, "disappeared")
+    changed = neighbourhood(state).select(
+        "board_id", F.lit(number).cast("long").alias("pass"), "r", "c", change.alias("change")
+    )
+    return changed.where(F.col("change").isNotNull())
+
+
 def run_until_stable(
     state: DataFrame, boards: DataFrame, rule: Rule = LIFE, max_passes: int = 100, tile: int | None = None, halo: int | None = None
 ) -> DataFrame:
@@ -204,13 +225,13 @@ def run_until_stable(
             out.where(F.col("kind") == "cell").select(*KEY, *EXTENT).join(active_boards, "board_id", "left_semi")
         )
         base += p
-    settled = _union_all(decided, valid.sparkSession) if decided else None
+    settled = _union_all(decided) if decided else None
     if settled is None:
         return valid.select("board_id", F.lit(None).cast("long").alias("stable_at"), F.lit(None).cast("long").alias("n_cells"))
     return valid.join(settled, "board_id", "left").select("board_id", "stable_at", "n_cells")
 
 
-def _union_all(frames: list[DataFrame], spark) -> DataFrame:
+def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -240,6 +240,31 @@ SELECT board_id, CAST(floor(r / 16) AS BIGINT) AS tr, CAST(floor(c / 16) AS BIGI
        count(*) AS n_cells, CAST(sum(v) AS BIGINT) AS v_sum
 FROM vals GROUP BY ALL"""
 
+HOT_TILES = _with() + """
+SELECT board_id, row_number() OVER (PARTITION BY board_id ORDER BY n_cells DESC, tr, tc) AS rank, tr, tc, n_cells
+FROM (SELECT board_id, r // 16 AS tr, c // 16 AS tc, count(*) AS n_cells FROM cells GROUP BY ALL)
+QUALIFY rank <= 10"""
+
+REPEATED_BOARDS = _with(
+    """
+corner AS (SELECT board_id, min(r) AS r0, min(c) AS c0 FROM cells GROUP BY board_id),
+outline AS (
+  SELECT board_id, r0, c0, list((r - r0, c - c0) ORDER BY r, c) AS places
+  FROM cells JOIN corner USING (board_id) GROUP BY ALL
+)"""
+) + """
+SELECT board_id, first_value(board_id) OVER w AS first_board_id, count(*) OVER (PARTITION BY places) AS n_boards,
+       r0 - first_value(r0) OVER w AS dr, c0 - first_value(c0) OVER w AS dc
+FROM outline WINDOW w AS (PARTITION BY places ORDER BY board_id)"""
+
+PASS_DIFF = _with(_chain((2, 3), (3, 3), 4)) + " UNION ALL ".join(
+    f"""
+SELECT board_id, CAST({i} AS BIGINT) AS pass, r, c, '{change}' AS change
+FROM (SELECT board_id, r, c FROM {new} EXCEPT SELECT board_id, r, c FROM {old})"""
+    for i, before, after in [(1, "cells", "s1"), (2, "s1", "s2"), (3, "s2", "s3"), (4, "s3", "s4")]
+    for change, new, old in [("appeared", after, before), ("disappeared", before, after)]
+)
+
 BOUNDARY_CELLS = _with(_counts("cells", "nb")) + """
 SELECT board_id, r, c, n FROM nb WHERE occ AND n < 8"""
 
@@ -379,6 +404,9 @@ GRID_SQL = {
     "edge_cells": EDGE_CELLS,
     "top_cells_by_value": TOP_CELLS_BY_VALUE,
     "tile_rollup": TILE_ROLLUP,
+    "hot_tiles": HOT_TILES,
+    "repeated_boards": REPEATED_BOARDS,
+    "pass_diff": PASS_DIFF,
     "boundary_cells": BOUNDARY_CELLS,
     "hole_cells": HOLE_CELLS,
     "born_died_counts": BORN_DIED_COUNTS,

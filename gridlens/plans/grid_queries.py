@@ -155,6 +155,24 @@ def tile_rollup(spark: SparkSession, base_dir: str, tile: int = 16) -> DataFrame
     return ops.tile_rollup(cells, tile)
 
 
+def hot_tiles(spark: SparkSession, base_dir: str, tile: int = 16, k: int = 10) -> DataFrame:
+    """The densest tiles of every board."""
+    cells, _ = _cells(spark, base_dir)
+    return ops.hot_tiles(cells, tile, k)
+
+
+def repeated_boards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boards that hold the same cells, to spot loads registered twice."""
+    cells, _ = _cells(spark, base_dir)
+    return ops.repeated_boards(cells)
+
+
+def pass_diff(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """What each pass of the default rule adds and removes, to watch smoothing converge."""
+    cells, _ = _cells(spark, base_dir)
+    return ops.pass_diff(cells, LIFE, k)
+
+
 def despeckle(spark: SparkSession, base_dir: str) -> DataFrame:
     cells, _ = _cells(spark, base_dir)
     return ops.step(cells, DESPECKLE).select(*KEY)

@@ -13,9 +13,10 @@ the saved state also cuts the plan lineage between passes.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens import operators as ops
@@ -28,7 +29,15 @@ from gridlens.plans import run_queries
 from gridlens.session import scratch_path
 from gridlens.sources import bin_points, latest_point_rows, read_table
 from gridlens.sources.points import classify_points
-from gridlens.sources.sinks import committed_versions, latest_version, read_version, write_version
+from gridlens.sources.sinks import (
+    committed_versions,
+    is_committed,
+    latest_version,
+    read_version,
+    remove_versions,
+    uncovered_versions,
+    write_version,
+)
 
 
 def _out(out_dir: str, name: str) -> str:
@@ -55,23 +64,27 @@ def isolated_cells_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resumable_passes(
-    spark: SparkSession, start: DataFrame, rule: Rule, k: int, state_root: str
+    spark: SparkSession, start: DataFrame, rule: Rule, k: int, state_root: str, written: list[int] | None = None
 ) -> DataFrame:
     """State after ``k`` passes, saving each finished pass under ``state_root``.
 
     Pass ``i`` is committed as version ``i``; a rerun starts from the highest
-    committed pass not above ``k``.
+    committed pass not above ``k``. Passes saved by this call are added to
+    ``written``, so that the caller can remove them once its results are saved.
     """
+    written = [] if written is None else written
     if k < 0:
         raise ValueError("the number of passes must be >= 0")
     finished = _versions_upto(spark, state_root, k)
     done = finished[-1] if finished else None
     if done is None:
         write_version(start.select(*KEY, *EXTENT), state_root, 0)
+        written.append(0)
         done = 0
     state = read_version(spark, state_root, done)
     for i in range(done + 1, k + 1):
         write_version(ops.step(state, rule), state_root, i)
+        written.append(i)
         state = read_version(spark, state_root, i)
     return state
 
@@ -98,10 +111,12 @@ def run_smoothing(
     """Apply ``rule`` ``k`` times; write ``cells`` and per-board ``population``."""
     boards = read_table(spark, base_dir, "boards")
     start = ops.clean_cells(read_table(spark, base_dir, "board_cells"), boards)
-    final = resumable_passes(spark, start, rule, k, _state_root(out_dir, "smoothing", start, rule))
+    saved, written = _state_root(out_dir, "smoothing", start, rule), []
+    final = resumable_passes(spark, start, rule, k, saved, written)
     cells_path = _out(out_dir, "cells")
     final.select(*KEY).write.mode("overwrite").parquet(cells_path)
     ops.population(final, boards).write.mode("overwrite").parquet(_out(out_dir, "population"))
+    remove_versions(spark, saved, written)
     return cells_path
 
 
@@ -119,7 +134,8 @@ def run_board_verdict(
     boards = read_table(spark, base_dir, "boards")
     shapes = read_table(spark, base_dir, "shapes")
     start = ops.clean_cells(read_table(spark, base_dir, "board_cells"), boards)
-    final = resumable_passes(spark, start, LIFE, k, _state_root(out_dir, "verdict", start, LIFE))
+    saved, written = _state_root(out_dir, "verdict", start, LIFE), []
+    final = resumable_passes(spark, start, LIFE, k, saved, written)
     m = ops.match_pattern(final, boards, shapes, shape_id, "bottom_right").withColumn(
         "passes", F.lit(k).cast("long")
     )
@@ -131,6 +147,7 @@ def run_board_verdict(
     spark.read.parquet(table).select(F.col("record").alias("value")).write.mode("overwrite").text(
         _out(out_dir, "records")
     )
+    remove_versions(spark, saved, written)
     return table
 
 
@@ -220,46 +237,71 @@ def upsert_rows(board_cells: DataFrame, boards: DataFrame) -> DataFrame:
 def apply_cell_batch(spark: SparkSession, target_root: str, batch: DataFrame, boards: DataFrame, batch_id: int) -> bool:
     """Merge one load batch into the current-cells table; returns False if already applied.
 
-    Each applied batch becomes a new committed version of the table,
-    numbered by application order; the batch id is recorded with it.
+    Only the batch's own latest rows are written. Reading takes the latest row
+    per cell over the compacted table and the batches since, so the order of
+    batches does not matter, and a batch stopped midway is written again.
     """
-    applied = _applied_batches(spark, target_root)
-    if batch_id in applied:
+    batches = _out(target_root, "batches")
+    if is_committed(spark, batches, batch_id):
         return False
-    current = latest_version(spark, _out(target_root, "table"))
-    rows = upsert_rows(batch, boards)
-    if current is not None:
-        rows = read_version(spark, _out(target_root, "table"), current).select(*KEY, "v", "loaded_at").unionByName(rows)
-    version = 1 if current is None else current + 1
-    write_version(latest_cells(rows), _out(target_root, "table"), version)
-    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).cast("long").alias("version")).coalesce(1).write.mode("overwrite").json(
-        _out(target_root, f"_batches/b={batch_id}")
-    )
+    write_version(latest_cells(upsert_rows(batch, boards)), batches, batch_id)
     return True
 
 
-def _applied_batches(spark: SparkSession, target_root: str) -> set[int]:
-    from pyspark.errors import AnalysisException
-
-    try:
-        got = spark.read.schema("batch_id long, version long").json(_out(target_root, "_batches"))
-    except AnalysisException:
-        return set()
-    committed = set(_versions_upto(spark, _out(target_root, "table"), 1 << 62))
-    return {int(r.batch_id) for r in got.collect() if int(r.version) in committed}
+def _current_cells(spark: SparkSession, target_root: str) -> tuple[DataFrame, int, list[int]]:
+    """Current cells, the compacted version they rest on (0: none), and the batches since."""
+    table, batches = _out(target_root, "table"), _out(target_root, "batches")
+    base = latest_version(spark, table) or 0
+    pending = uncovered_versions(spark, batches, by=table)
+    parts = [read_version(spark, table, base)] if base else []
+    parts += [read_version(spark, batches, *pending)] if pending else []
+    if not parts:
+        raise ValueError(f"no committed batch under {target_root}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (latest_cells(rows) if pending else rows), base, pending
 
 
 def read_current_cells(spark: SparkSession, target_root: str) -> DataFrame:
-    v = latest_version(spark, _out(target_root, "table"))
-    if v is None:
-        raise ValueError(f"no committed version under {target_root}")
-    return read_version(spark, _out(target_root, "table"), v)
+    return _current_cells(spark, target_root)[0]
 
 
-def cells_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current-cells table the incremental merge maintains, computed over the whole table."""
+def compact_cells(spark: SparkSession, target_root: str) -> None:
+    """Fold the batches since the last compaction into a new version of the table.
+
+    Run it every few batches; it keeps reads short. The marker that commits the
+    version names the batches in it, so none is lost or read twice after a stop.
+    """
+    rows, base, pending = _current_cells(spark, target_root)
+    if pending:
+        write_version(rows, _out(target_root, "table"), base + 1, covers=pending)
+
+
+def run_cells_upsert(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Merge the raw cells week by week of loading, then compact; returns the table's root.
+
+    A batch is named by its week and rows: a rerun skips weeks that have not
+    changed and merges those that have received late rows.
+    """
     boards = read_table(spark, base_dir, "boards")
-    return latest_cells(upsert_rows(read_table(spark, base_dir, "board_cells"), boards))
+    raw = read_table(spark, base_dir, "board_cells")
+    week = F.date_sub(F.to_date("loaded_at"), F.weekday(F.to_date("loaded_at")))
+    weeks = raw.groupBy(week.alias("week")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*KEY, "v", "loaded_at")).alias("rows")
+    )
+    named = weeks.select("week", F.shiftrightunsigned(F.xxhash64("week", "n", "rows"), 1).alias("batch_id"))
+    for r in named.orderBy("week").collect() or [Row(week=None, batch_id=0)]:
+        if r.week is None:
+            batch = raw.where(F.col("loaded_at").isNull())
+        else:
+            start, end = (F.lit(str(r.week + dt.timedelta(days=d))).cast("timestamp_ntz") for d in (0, 7))
+            batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        apply_cell_batch(spark, out_dir, batch, boards, r.batch_id)
+    compact_cells(spark, out_dir)
+    return out_dir
+
+
+def cells_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_current_cells(spark, run_cells_upsert(spark, base_dir, scratch_path(spark, "current")))
 
 
 # --- requests, timing, replies, report -------------------------------------

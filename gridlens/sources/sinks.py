@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.session import delete_path
+
 
 def _data_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:06d}"
@@ -24,36 +26,51 @@ def _commit_path(root: str, version: int | None = None) -> str:
     return base if version is None else f"{base}/v={version:06d}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions whose commit marker exists, ascending (a bounded list: one per commit)."""
+def _markers(spark: SparkSession, root: str) -> DataFrame:
+    schema = "version long, covers array<long>"
     try:
-        markers = spark.read.schema("version long").json(_commit_path(root))
-    except AnalysisException:
-        return []
-    return sorted(int(r.version) for r in markers.select("version").distinct().collect())
+        return spark.read.schema(schema).json(_commit_path(root))
+    except AnalysisException:  # nothing committed yet
+        return spark.createDataFrame([], schema)
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions whose commit marker exists, ascending."""
+    return sorted(int(r.version) for r in _markers(spark, root).select("version").distinct().collect())
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return not _markers(spark, root).where(F.col("version") == version).isEmpty()
+
+
+def uncovered_versions(spark: SparkSession, root: str, by: str) -> list[int]:
+    """Committed versions of ``root`` that no version of the table ``by`` has taken in."""
+    covered = _markers(spark, by).select(F.explode("covers").alias("version"))
+    left = _markers(spark, root).select("version").distinct().join(covered, "version", "left_anti")
+    return sorted(int(r.version) for r in left.collect())
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    return _markers(spark, root).agg(F.max("version")).first()[0]
+
 
+def write_version(df: DataFrame, root: str, version: int, covers: list[int] | None = None) -> None:
+    """Write ``df`` as ``version`` of the table, then commit it.
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as ``version`` of the table, then commit it."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(_data_path(root, version))
-    spark = df.sparkSession
-    spark.range(1).select(F.lit(version).cast("long").alias("version")).coalesce(1).write.mode(
-        "overwrite"
-    ).json(_commit_path(root, version))
+    ``covers`` names versions of another table whose rows ``df`` has taken in.
+    """
+    df.write.mode("overwrite").parquet(_data_path(root, version))
+    marker = df.sparkSession.createDataFrame([(version, covers or [])], "version long, covers array<long>")
+    marker.coalesce(1).write.mode("overwrite").json(_commit_path(root, version))
 
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(_data_path(root, version))
+def read_version(spark: SparkSession, root: str, *versions: int) -> DataFrame:
+    """The rows of one or several versions."""
+    return spark.read.parquet(*(_data_path(root, v) for v in versions))
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    v = latest_version(spark, root)
-    return None if v is None else read_version(spark, root, v)
+def remove_versions(spark: SparkSession, root: str, versions: list[int]) -> None:
+    """Remove versions that the caller has written itself and no longer needs."""
+    for version in versions:
+        delete_path(spark, _commit_path(root, version))
+        delete_path(spark, _data_path(root, version))

@@ -17,9 +17,8 @@ from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows, parse_rep
 from gridlens.functions.requests import validate_requests
 from gridlens.functions.timing import MARKS, PHASES, micros_between
 from gridlens.operators.cells import KEY
-from gridlens.sources.points import bin_points, classify_points, latest_point_rows
-from gridlens.sources.sinks import latest_version, read_version, write_version
-from gridlens.streaming.common import batch_path, latest_per_key, read_batches, read_stream, start, write_batch
+from gridlens.sources.points import bin_points, classify_points
+from gridlens.streaming.common import latest_per_key, read_batches, read_stream, start, write_batch
 
 REQUEST_COLUMNS = ["request_id", "received_at", "client", "status", "engine", "tamanho", "geracoes"]
 
@@ -31,14 +30,14 @@ def _sub(out_dir: str, name: str) -> str:
 # --- request intake -------------------------------------------------------
 
 
-def start_request_intake(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_request_intake(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Validate arriving requests once per request id; rejects to ``quarantine``, accepted to ``requests``.
 
     Redeliveries are dropped by streaming de-duplication on ``request_id``,
     whose state lives in the checkpoint, so a copy arriving in any later
     batch is ignored and a restart forgets nothing.
     """
-    stream = validate_requests(read_stream(spark, "run_requests", source_dir).dropDuplicates(["request_id"]))
+    stream = validate_requests(read_stream(spark, "run_requests", source_dir, files_per_batch).dropDuplicates(["request_id"]))
     stream = stream.select(*REQUEST_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,13 +62,13 @@ def read_request_intake(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- request counts -------------------------------------------------------
 
 
-def start_request_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_request_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Distinct requests per arrival hour and status, emitted as updated counts.
 
     No watermark: a late request still updates its hour, as the counts must
     cover every request.
     """
-    deduped = read_stream(spark, "run_requests", source_dir).dropDuplicates(["request_id"])
+    deduped = read_stream(spark, "run_requests", source_dir, files_per_batch).dropDuplicates(["request_id"])
     counts = (
         validate_requests(deduped)
         .groupBy(F.window("received_at", "1 hour")["start"].alias("window_start"), "status")
@@ -92,13 +91,13 @@ def read_request_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- run timing -----------------------------------------------------------
 
 
-def start_run_timing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_run_timing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Per-run earliest mark times, updated as marks arrive, however late.
 
     The earliest time per mark is a minimum, so retries and repeats arriving
     later change nothing, and every update row is the run's current value.
     """
-    marks = read_stream(spark, "run_marks", source_dir).where(F.col("mark").isin(*MARKS))
+    marks = read_stream(spark, "run_marks", source_dir, files_per_batch).where(F.col("mark").isin(*MARKS))
     times = marks.groupBy("run_id").agg(
         *[F.min(F.when(F.col("mark") == m, F.col("ts"))).alias(f"t{m}") for m in MARKS]
     )
@@ -119,9 +118,9 @@ def read_run_timing(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- reply ingest ---------------------------------------------------------
 
 
-def start_reply_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_reply_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Parse arriving replies once per request id into ``replies`` and ``mpi_lines``."""
-    parsed = parse_reply_rows(read_stream(spark, "run_replies", source_dir).dropDuplicates(["request_id"]))
+    parsed = parse_reply_rows(read_stream(spark, "run_replies", source_dir, files_per_batch).dropDuplicates(["request_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -140,53 +139,43 @@ def read_reply_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_points_binning(
-    spark: SparkSession, source_dir: str, boards: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, boards: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Bin arriving points into cells; quarantine unusable points; upsert the cell table.
+    """Bin arriving points into cells; quarantine unusable points; keep the cell counts current.
 
     Points arrive in ingestion order, so a point's first arrival is its
-    earliest row. Each batch keeps the earliest row per point, drops points
-    already recorded by earlier batches, records the new ones with their
-    outcome, and writes a new committed version of the cell table equal to
-    the previous version plus this batch's counts. Batch ``N`` always reads
-    versions and records of batches before ``N``, so a replay gives the same
-    result.
+    earliest row. The streaming state has one entry per point with the times of
+    the first and last micro-batch that brought it; they are equal only when
+    the point is new. Each batch writes the counts that its new points add to
+    their cells, and reading sums them up.
     """
-    cells_root = _sub(out_dir, "cells")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = latest_point_rows(batch)
-        seen = read_batches(spark, _sub(out_dir, "points"))
-        if seen is not None:
-            firsts = firsts.join(seen.where(F.col("batch_id") < batch_id).select("point_id"), "point_id", "left_anti")
-        classified = classify_points(firsts, boards).select(
-            "point_id", "board_id", "r", "c", "weight", "reason", "ingested_at"
+    points = read_stream(spark, "grid_points", source_dir, files_per_batch)
+    others = [c for c in points.columns if c not in ("point_id", "ingested_at")]
+    arrived = (
+        points.withColumn("batch_time", F.current_timestamp())
+        .groupBy("point_id")
+        .agg(
+            F.min(F.struct("ingested_at", *others)).alias("row"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
         )
-        write_batch(classified, _sub(out_dir, "points"), batch_id)
-        recorded = spark.read.parquet(batch_path(_sub(out_dir, "points"), batch_id))
-        write_batch(recorded.where(F.col("reason") != "binned"), _sub(out_dir, "quarantine"), batch_id)
-        delta = bin_points(recorded)
-        previous = [v for v in _versions(spark, cells_root) if v < batch_id + 1]
-        if previous:
-            base = read_version(spark, cells_root, previous[-1]).select(*KEY, "n_points", "weight_sum")
-            delta = (
-                base.unionByName(delta)
-                .groupBy(*KEY)
-                .agg(F.sum("n_points").cast("long").alias("n_points"), F.sum("weight_sum").alias("weight_sum"))
-            )
-        write_version(delta, cells_root, batch_id + 1)
-
-    return start(read_stream(spark, "grid_points", source_dir), handle, checkpoint_dir, available_now)
-
+    )
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    from gridlens.sources.sinks import committed_versions
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first_batch") == F.col("last_batch")).select("point_id", "row.*")
+        classified = classify_points(new, boards).persist()
+        write_batch(classified.where(F.col("reason") != "binned"), _sub(out_dir, "quarantine"), batch_id)
+        write_batch(bin_points(classified), _sub(out_dir, "cells"), batch_id)
+        classified.unpersist()
 
-    return committed_versions(spark, root)
+    return start(arrived, handle, checkpoint_dir, available_now, output_mode="update")
 
 
 def read_points_binning(spark: SparkSession, out_dir: str) -> DataFrame:
-    v = latest_version(spark, _sub(out_dir, "cells"))
-    if v is None:
-        raise ValueError("no committed cell table yet")
-    return read_version(spark, _sub(out_dir, "cells"), v).select(*KEY, "n_points", "weight_sum")
+    added = read_batches(spark, _sub(out_dir, "cells"))
+    if added is None:
+        raise ValueError("no point has been binned yet")
+    return added.groupBy(*KEY).agg(
+        F.sum("n_points").cast("long").alias("n_points"), F.sum("weight_sum").alias("weight_sum")
+    )

@@ -36,6 +36,8 @@ def test_smoothing_job_writes_cells_and_population(spark, data_root, scratch):
     counts = {r.board_id: r["count"] for r in cells.groupBy("board_id").count().collect()}
     assert all(pop[b] == n for b, n in counts.items())
     assert sum(pop.values()) == cells.count()
+    left = [f for _, _, files in os.walk(scratch.removeprefix("file:")) for f in files if f.endswith(".json")]
+    assert not left  # a finished run leaves no saved passes
 
 
 def test_cells_upsert_is_order_free_and_idempotent(spark, data_root, scratch):
@@ -54,6 +56,34 @@ def test_cells_upsert_is_order_free_and_idempotent(spark, data_root, scratch):
     got = sorted(map(tuple, jobs.read_current_cells(spark, root).select("board_id", "r", "c", "v", "loaded_at").collect()))
     expected = sorted(map(tuple, jobs.latest_cells(jobs.upsert_rows(raw, boards)).collect()))
     assert got == expected
+    jobs.compact_cells(spark, root)
+    late = spark.createDataFrame([expected[0][:3] + (77, dt.datetime(2030, 1, 1))], jobs.read_current_cells(spark, root).schema)
+    assert jobs.apply_cell_batch(spark, root, late, boards, 100)
+    got = sorted(map(tuple, jobs.read_current_cells(spark, root).select("board_id", "r", "c", "v", "loaded_at").collect()))
+    assert got == [expected[0][:3] + (77, dt.datetime(2030, 1, 1)), *expected[1:]]
+
+
+def test_cells_upsert_ignores_a_batch_without_commit(spark, scratch):
+    """A batch whose write stopped before its marker is not read, and is written again."""
+    boards = spark.createDataFrame([("a", 9, 9)], "board_id string, n_rows long, n_cols long")
+    t = dt.datetime(2026, 3, 1)
+    schema = "board_id string, r long, c long, v long, loaded_at timestamp_ntz"
+    first, second = (spark.createDataFrame([("a", 1, c, 5, t)], schema) for c in (1, 2))
+    jobs.apply_cell_batch(spark, scratch, first, boards, 1)
+    second.write.parquet(f"{scratch}/batches/v=000002")
+    assert jobs.read_current_cells(spark, scratch).count() == 1
+    assert jobs.apply_cell_batch(spark, scratch, second, boards, 2)
+    assert jobs.read_current_cells(spark, scratch).count() == 2
+
+
+def test_cells_upsert_merges_weeks_and_takes_late_rows(spark, data_root, scratch):
+    base = os.path.join(data_root, "odd")
+    raw, boards = read_table(spark, base, "board_cells"), read_table(spark, base, "boards")
+    expected = sorted(map(tuple, jobs.latest_cells(jobs.upsert_rows(raw, boards)).collect()))
+    for _ in range(2):
+        jobs.run_cells_upsert(spark, base, scratch)
+        assert sorted(map(tuple, jobs.read_current_cells(spark, scratch).collect())) == expected
+    assert committed_versions(spark, f"{scratch}/table") == [1]
 
 
 def test_points_binning_rerun_gives_same_rows(spark, data_root, scratch):

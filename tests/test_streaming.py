@@ -66,3 +66,26 @@ def test_run_timing_takes_late_marks(spark, scratch):
     rows = [r for c in chunks for r in c]
     expected = sorted(map(tuple, phase_durations(spark.createDataFrame(rows, MARK_SCHEMA)).collect()))
     assert got == expected
+
+
+POINT_SCHEMA = (
+    "point_id long, board_id string, x double, y double, weight double, sensor string, "
+    "observed_at timestamp_ntz, ingested_at timestamp_ntz"
+)
+
+
+def test_points_binning_counts_each_point_once_across_a_restart(spark, scratch):
+    def point(i, x, weight, minute, board="a"):
+        t = dt.datetime(2026, 3, 1, 10, minute)
+        return (i, board, x, 1.5, weight, "s", t, t)
+
+    boards = spark.createDataFrame([("a", 4, 4)], "board_id string, n_rows long, n_cols long")
+    first = [[point(1, 0.5, 2.0, 0), point(1, 3.5, 2.0, 1), point(2, 0.1, None, 0)], [point(2, 0.1, None, 2), point(3, 9.0, 1.0, 2)]]
+    later = [[point(1, 0.5, 2.0, 3), point(4, 0.9, 0.5, 3), point(5, 1.0, 1.0, 3, "b")]]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for chunks in (first, later):
+        _write_files(spark, chunks, POINT_SCHEMA, src)
+        streams.start_points_binning(spark, src, boards, out, ckpt).awaitTermination()
+    assert list(map(tuple, streams.read_points_binning(spark, out).collect())) == [("a", 0, 1, 3, 2.5)]
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    assert {(r.point_id, r.reason) for r in rejected.collect()} == {(3, "out_of_bounds"), (5, "unmatched_board")}
