@@ -286,3 +286,13 @@ def test_pipeline_stages(spark, docs, data_root):
         stage_input = corpus_pipeline.materialize(out)
     left = {r.doc_id for r in stage_input.collect()}
     assert {7, 10, 12} <= left and not left & {0, 1, 2, 8, 9, 14}
+
+
+def test_pipeline_keeps_an_unlabelled_corpus(spark, docs, data_root):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    out = corpus_pipeline.known_language(spark, unlabelled, os.path.join(data_root, "sf0.001"))
+    lettered = [r for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")]
+    assert 0 < len(lettered) < docs.count()
+    assert ranked(out.collect()) == ranked(lettered)
