@@ -5,15 +5,18 @@ access keys and long hexadecimal runs. Beyond them, every long string that
 follows a word such as "credential" or "bearer" and holds a digit is a candidate. A candidate
 is compressed with zstandard together with the text around it, primed with a
 dictionary of common identifiers; ordinary names add few bytes, random keys
-add most of their length. Candidates with a high marginal size are reported.
+as many as any random string of their length and alphabet. Candidates with a
+high marginal size are reported.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -37,6 +40,16 @@ _HINTS += ("client", "signature")
 REACH = 64
 CONTEXT = 256
 NOVEL_SHARE = 0.9
+#: Alphabets that keys are written in, smallest first; the last one holds every candidate.
+ALPHABETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_uppercase + "234567",
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters + "+/",
+)
 
 #: Names common in source code and configuration, which prime the compressor.
 IDENTIFIERS = """
@@ -81,6 +94,24 @@ class NoveltyMeter:
         size = len(self.compressor.compress(around))
         return len(self.compressor.compress(around + b"\n" + candidate.encode())) - size
 
+    def is_random(self, candidate: str, before: str, after: str) -> bool:
+        """Whether the string adds about its length, or what a random one like it adds.
+
+        Entropy coding shortens long random strings too, the more the smaller their alphabet.
+        """
+        added = self.added(candidate, before, after)
+        if added >= NOVEL_SHARE * len(candidate):
+            return True
+        return added >= NOVEL_SHARE * self.added(random_like(candidate), before, after)
+
+
+def random_like(candidate: str) -> str:
+    """A random string of the same length and alphabet, always the same one."""
+    used = set(candidate)
+    letters = next((a for a in ALPHABETS if used.issubset(a)), ALPHABETS[-1])
+    drawn = np.random.default_rng(7).integers(0, len(letters), len(candidate))
+    return np.frombuffer(letters.encode(), np.uint8)[drawn].tobytes().decode()
+
 
 def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
     """(start, end, kind index) by start, in code points; the kinds are those of ``KINDS``."""
@@ -101,7 +132,7 @@ def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
             if not _DIGIT.search(m[0]) or any(a < end and start < b for start, end, _ in known):
                 continue
             before, after = text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]
-            if meter.added(m[0], before, after) >= NOVEL_SHARE * (b - a):
+            if meter.is_random(m[0], before, after):
                 spans.append((a, b, 3))
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 

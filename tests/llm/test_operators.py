@@ -150,6 +150,18 @@ def test_secret_spans():
     assert secrets.find_secrets("the bearer of get_authentication_provider_2", meter) == []
 
 
+@pytest.mark.parametrize("letters", [secrets.ALPHABETS[-1], secrets.ALPHABETS[2]])
+def test_random_secrets_of_any_length(letters):
+    """Made-up keys between made-up prose."""
+    meter = secrets.NoveltyMeter()
+    for n in (16, 28, 64, 200, 500, 1000, 2300, 4000):
+        key = "7" + "".join(random.Random(n).choices(letters, k=n - 1))
+        text = f"{words(40, n)} credential {key} {words(40, n + 1)}"
+        assert [text[a:b] for a, b, _ in secrets.find_secrets(text, meter)] == [key], n
+    name = "_".join(secrets.IDENTIFIERS.split()[:150]) + "_2"
+    assert secrets.find_secrets(f"credential {name}", meter) == []
+
+
 def test_secrets_of_odd_rows(docs, empty):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == docs.count()
