@@ -2,7 +2,9 @@
 
 Three formats are matched directly: assignments to a password-like name,
 access keys and long hexadecimal runs. Beyond them, every long string that
-follows a word such as "credential" or "bearer" and holds a digit is a candidate. A candidate
+follows a word such as "credential" or "bearer" and holds a digit is a candidate, and so are
+the strings that follow it without a word between: keys and tokens are often written in
+several lines or parts. A candidate
 is compressed with zstandard together with the text around it, primed with a
 dictionary of common identifiers; ordinary names add few bytes, random keys
 as many as any random string of their length and alphabet. Candidates with a
@@ -34,6 +36,11 @@ _SENSITIVE = re.compile(
 )
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+#: What may stand between two lines or parts of one secret.
+_GAP = re.compile(r"(?:\\[nr]|[\W_])*")
+#: The last line of a key block, which may be short or without a digit. Line breaks may be escaped.
+_BREAK = r"(?:\\[nr]|[\s\"',])+"
+_LAST_LINE = re.compile(_BREAK + r"([A-Za-z0-9+/=]{1,80})" + _BREAK + "-----END")
 #: Text without any of these, in lower case, cannot match the two patterns that name a secret.
 _HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "authorization")
 _HINTS += ("client", "signature")
@@ -121,19 +128,37 @@ def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
     spans += [(*m.span(), 1) for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), 2) for m in _HEX.finditer(text)]
     known = list(spans)
-    done = 0
+    done = width = 0
+    measured: set[int] = set()
     for word in _SENSITIVE.finditer(text) if hinted else ():
         # A candidate may begin in reach and run on; it is never cut at the edge of the reach.
+        last_end = None
         for m in _CANDIDATE.finditer(text, max(done, word.end())):
-            if m.start() > word.end() + REACH:
-                break
             a, b = m.span()
-            done = b
-            if not _DIGIT.search(m[0]) or any(a < end and start < b for start, end, _ in known):
+            if a in measured:
+                break
+            if a > word.end() + REACH and (
+                last_end is None or a > last_end + REACH or not _GAP.fullmatch(text, last_end, a)
+            ):
+                break
+            last_end = b
+            if any(a < end and start < b for start, end, _ in known):
+                done = b
+                continue
+            measured.add(a)
+            # The readable claims of a signed token stand between dots.
+            same_token = width and text[done:a] == "."
+            # A line as wide as the secret before it may be its next line, with or without a digit.
+            if not same_token and b - a != width and not _DIGIT.search(m[0]):
                 continue
             before, after = text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]
-            if meter.is_random(m[0], before, after):
+            if same_token or meter.is_random(m[0], before, after):
                 spans.append((a, b, 3))
+                done, width = b, b - a
+                if last := _LAST_LINE.match(text, b):
+                    spans.append((*last.span(1), 3))
+                    done = last.end(1)
+                    break
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))
 
 

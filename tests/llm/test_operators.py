@@ -3,7 +3,9 @@
 All texts are made up for the tests, the credentials in them too.
 """
 
+import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -162,6 +164,31 @@ def test_random_secrets_of_any_length(letters):
     assert secrets.find_secrets(f"credential {name}", meter) == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n    ", "\\n"])
+def test_every_line_of_a_key_block(line_break):
+    """Made-up keys; the last line is long, short, or without a digit."""
+    meter = secrets.NoveltyMeter()
+    for seed, ending in enumerate(["Qz7/" * 2 + "kPw3vXb9Lm==", "a8Q=", "xQpLwRtVbNyMcHdJfKsA"]):
+        letters = random.Random(seed).choices(secrets.ALPHABETS[-1], k=25 * 64)
+        lines = ["".join(letters[i : i + 64]) for i in range(0, len(letters), 64)] + [ending]
+        key = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        text = f"{words(40, seed)}\n{key}\n{words(40, 9)}"
+        clean = secrets.redact(text, secrets.find_secrets(text, meter))
+        assert not [line for line in lines if line in clean]
+        assert clean.startswith(words(40, seed)) and clean.endswith(words(40, 9))
+
+
+def test_every_part_of_a_signed_token():
+    """Made-up claims and signature."""
+    meter = secrets.NoveltyMeter()
+    claims = {"sub": "1234567890", "name": "A. Person", "iat": 1516239022, "scope": "read write", "aud": "shop"}
+    parts = [base64.urlsafe_b64encode(json.dumps(p).encode()).decode().rstrip("=") for p in ({"alg": "HS256", "typ": "JWT"}, claims)]
+    parts.append("".join(random.Random(5).choices(secrets.ALPHABETS[-1][:-2] + "-_", k=43)))
+    text = f"Authorization: Bearer {'.'.join(parts)} {words(40, 3)}"
+    clean = secrets.redact(text, secrets.find_secrets(text, meter))
+    assert clean == f"Authorization: Bearer [SECRET].[SECRET].[SECRET] {words(40, 3)}"
+
+
 def test_secrets_of_odd_rows(docs, empty):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == docs.count()
