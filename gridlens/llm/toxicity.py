@@ -1,7 +1,8 @@
 """Toxicity of a text: a weighted lexicon, matched after undoing common disguises.
 
 Text is folded first: compatibility forms, letters of other scripts that look
-Latin, and digits that stand for letters inside a word. An Aho-Corasick
+Latin, and digits that stand for letters inside a word. A 1 can stand for i or
+l, so these two count as one letter, in the lexicon too. An Aho-Corasick
 automaton then finds all lexicon terms in one pass; matches inside an
 exception phrase do not count. The summed weight, alone and per word, gives
 the score. Terms, weights and the final curve are learned from labelled rows.
@@ -48,7 +49,12 @@ def fold(text: str) -> str:
     if not text.isascii():
         text = unicodedata.normalize("NFKC", text).lower().translate(LOOKALIKES)
     text = _DISGUISED.sub(lambda m: m[0].translate(DIGITS), text.lower())
-    return f" {_OTHER.sub(' ', text).strip()} "
+    return one_stroke(f" {_OTHER.sub(' ', text).strip()} ")
+
+
+def one_stroke(text: str) -> str:
+    """Lower-case text with i written as l."""
+    return text.replace("i", "l")
 
 
 @dataclass
@@ -62,9 +68,9 @@ class ToxicityModel:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for term, weight in self.weights.items():
-            found.add_word(term, (len(term), weight))
+            found.add_word(one_stroke(term), (len(term), weight))
         for phrase in self.exceptions:
-            found.add_word(f" {phrase} ", (len(phrase) + 2, 0.0))
+            found.add_word(one_stroke(f" {phrase} "), (len(phrase) + 2, 0.0))
         found.make_automaton()
         return found
 
@@ -128,7 +134,7 @@ def learn(
     the toxic texts (three at least) and have log-odds of ``least_weight``.
     A document labelled more than once is toxic if any label says so.
     """
-    seed = {f" {term} ": SEED_WEIGHT for term in SEED_TERMS}
+    seed = {one_stroke(f" {term} "): SEED_WEIGHT for term in SEED_TERMS}
     known = (
         labels.filter(F.col("toxic").isNotNull() & ~held_out())
         .groupBy("doc_id")

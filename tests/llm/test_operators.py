@@ -140,6 +140,14 @@ def test_toxicity(spark, empty):
     assert toxicity.measure("a trash can", automaton) == (0, 0)
 
 
+def test_toxic_words_with_a_1():
+    automaton = toxicity.ToxicityModel({f" {term} ": 3.0 for term in toxicity.SEED_TERMS}).automaton()
+    pairs = {"1diot": "idiot", "sh1t": "shit", "b1tch": "bitch", "s1ut": "slut", "1mbec1le": "imbecile"}
+    for disguised, plain in pairs.items():
+        assert toxicity.measure(disguised, automaton) == toxicity.measure(plain, automaton) != (0, 0)
+    assert toxicity.measure("a guinea pig and a class clown", automaton) == (0, 0)
+
+
 def test_secret_spans():
     meter = secrets.NoveltyMeter()
     key = "Zk3x9QpLw7Rt2Vb8Ny5Mc1Hd6Jf4"  # made up
