@@ -25,6 +25,7 @@ from gridlens.llm.folds import held_out
 UNDETERMINED = "und"
 UNKNOWN = 1e-9
 MEMO_WORDS = 600_000
+STEADY_LETTERS = 50
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -96,23 +97,32 @@ class LanguageModel:
         return words, np.concatenate(parts)
 
 
-def fit(
-    docs: DataFrame, pieces: list[str], docs_per_language: int = 1500, rounds: int = 2
-) -> LanguageModel:
-    """Fit each non-null ``lang`` on about ``docs_per_language`` rows outside the held-out fold.
+def labelled_sample(docs: DataFrame, docs_per_language: int = 1500) -> DataFrame | None:
+    """About ``docs_per_language`` rows of each non-null ``lang`` outside the held-out fold.
 
     The sample is fixed by a hash of ``doc_id`` and holds whole texts; it
     bounds what one language's fit reads, whatever the size of the table.
+    None if no row has a language.
     """
-    pieces = letter_pieces(pieces)
     known = docs.filter(F.col("lang").isNotNull() & ~held_out()).select("doc_id", "text", "lang")
     totals = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not totals:
-        return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
+        return None
     limit = F.create_map(
         *(F.lit(x) for lang, n in totals.items() for x in (lang, int(1e6 * docs_per_language / n)))
     )
     chosen = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < limit[F.col("lang")]
+    return known.filter(chosen)
+
+
+def fit(
+    docs: DataFrame, pieces: list[str], docs_per_language: int = 1500, rounds: int = 2
+) -> LanguageModel:
+    """Fit each language on its labelled sample."""
+    pieces = letter_pieces(pieces)
+    sample = labelled_sample(docs, docs_per_language)
+    if sample is None:
+        return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +141,7 @@ def fit(
         chances = fit_language(list(words["word"]), words["n"].to_numpy(float), pieces, rounds)
         return pd.DataFrame({"lang": words["lang"].iloc[0], "chances": [chances.tolist()]})
 
-    counted = known.filter(chosen).select("text", "lang").mapInArrow(
+    counted = sample.select("text", "lang").mapInArrow(
         count, "lang string, word string, n long"
     )
     fitted = (
@@ -165,19 +175,19 @@ class _Scorer:
             self.rows.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
             self.scores = np.concatenate([self.scores, scores])
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str]) -> list[tuple[str, float, float, int]]:
         listed = [words_of(t) for t in texts]
         self.learn(set().union(*listed))
         out = []
         for words in listed:
             if not any(c.isalpha() for w in words for c in w) or not self.model.languages:
-                out.append((UNDETERMINED, 0.0))
+                out.append((UNDETERMINED, 0.0, 0.0, 0))
                 continue
             at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
             total = self.scores[at].sum(axis=0)
             best = int(total.argmax())
             share = 1 / np.exp(np.maximum(total - total[best], -700)).sum()
-            out.append((self.model.languages[best], float(share)))
+            out.append((self.model.languages[best], float(share), float(total[best]), sum(map(len, words))))
         return out
 
 
@@ -196,11 +206,13 @@ def by_size(texts: list[str], limit: int = 1 << 20) -> Iterator[list[str]]:
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``lang_pred`` and ``score`` of every row, beside the columns in ``keep``.
+    """``lang_pred``, ``score``, ``log_chance`` and ``letters`` of every row, beside those in ``keep``.
 
     ``score`` is the posterior probability of the predicted language under
-    equal priors. A text that is null or has no letter is "und" with score 0.
+    equal priors, and ``log_chance`` the log probability of all ``letters`` in
+    it. A text that is null or has no letter is "und" with score 0.
     """
+    added = {"lang_pred": pa.string(), "score": pa.float64(), "log_chance": pa.float64(), "letters": pa.int64()}
     names = [f"k{i}" for i in range(len(keep))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,10 +221,37 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
             texts = (t.as_py() or "" for t in batch.column(len(keep)))
             found = [x for part in by_size(texts) for x in scorer.predict(part)]
             arrays = batch.columns[: len(keep)]
-            arrays += [pa.array([x[i] for x in found], t) for i, t in enumerate((pa.string(), pa.float64()))]
-            yield pa.record_batch(arrays, [*names, "lang_pred", "score"])
+            arrays += [pa.array([x[i] for x in found], t) for i, t in enumerate(added.values())]
+            yield pa.record_batch(arrays, [*names, *added])
 
     rows = docs.select(*(F.col(c).alias(n) for c, n in zip(keep, names)), F.col("text").alias("text"))
     kinds = [f"{n} {rows.schema[n].dataType.simpleString()}" for n in names]
-    found = rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string", "score double"]))
-    return found.toDF(*keep, "lang_pred", "score")
+    found = rows.mapInArrow(run, ", ".join([*kinds, "lang_pred string, score double, log_chance double, letters long"]))
+    return found.toDF(*keep, *added)
+
+
+def least_fits(docs: DataFrame, model: LanguageModel) -> dict[str, tuple[float, float]]:
+    """By language, the usual log probability per letter and the least that still counts as it.
+
+    The least lies twice as far from the usual as the lowest thousandth of the
+    labelled sample, and is never nearer than twice the usual.
+    """
+    sample = labelled_sample(docs)
+    if sample is None:
+        return {}
+    found = identify(sample, model, keep=("lang",)).filter("lang = lang_pred and letters > 0").select(
+        "lang", "log_chance", "letters"
+    )
+    # A bounded sample: three small values a row.
+    rows = found.toPandas()
+    out = {}
+    for lang, part in rows.groupby("lang"):
+        usual = float((part["log_chance"] / part["letters"]).median())
+        low = float(steadied(part["log_chance"], part["letters"], usual).quantile(0.001))
+        out[lang] = usual, min(2 * low - usual, 2 * usual)
+    return out
+
+
+def steadied(log_chance, letters, usual):
+    """Log probability per letter, drawn to the usual one where few letters say little."""
+    return (log_chance + STEADY_LETTERS * usual) / (letters + STEADY_LETTERS)

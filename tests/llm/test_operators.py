@@ -343,3 +343,16 @@ def test_pipeline_keeps_an_unlabelled_corpus(spark, docs, data_root):
     lettered = [r for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")]
     assert 0 < len(lettered) < docs.count()
     assert ranked(out.collect()) == ranked(lettered)
+
+
+def test_pipeline_drops_texts_in_no_known_language(spark, data_root):
+    """Made-up words of two languages, and others that are in neither."""
+    import corpus_pipeline
+
+    letters = ["aeinrst", "oulmdgb"]
+    rows = [(i, words(60, i, letters[i % 2]), "one" if i % 2 else "two") for i in range(200)]
+    rows += [(900, words(60, 900, "кщжфцъ"), None), (901, words(60, 901, "qxzjkvw"), None)]
+    rows += [(902, words(60, 902, letters[0]), None), (903, words(1, 903, letters[1]), None)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = {r.doc_id for r in corpus_pipeline.known_language(spark, known, data_root).collect()}
+    assert left == {*range(200), 902, 903}
