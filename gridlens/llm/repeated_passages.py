@@ -29,7 +29,7 @@ SPAN = 200
 GRAM = 40
 REACH = SPAN - GRAM
 GROUP = 16
-_AT_BITS = np.uint64(24)
+_COLUMN = np.uint64(255)
 _BLOCK = 1 << 19
 SUFFIX = "key long, context long, node long, at int"
 
@@ -46,23 +46,23 @@ def _anchors(block: Block, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
     n = len(grams) - REACH
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    # The position in the low bits makes the leftmost of equal grams the smallest.
-    low = (np.uint64(1) << _AT_BITS) - np.uint64(1)
-    keys = (mix(grams) & ~low) | (np.arange(len(grams), dtype=np.uint64) & low)
+    # The column in the low bits makes the leftmost of equal grams the smallest in its row.
     wide = REACH + 1
-    grid = np.full(-(-len(keys) // wide) * wide, np.iinfo(np.uint64).max, np.uint64)
-    grid[: len(keys)] = keys
-    grid = grid.reshape(-1, wide)
+    grid = np.full(-(-len(grams) // wide) * wide, np.iinfo(np.uint64).max, np.uint64)
+    grid[: len(grams)] = mix(grams) & ~_COLUMN
+    grid = grid.reshape(-1, wide) | np.arange(wide, dtype=np.uint64)
     ahead = np.minimum.accumulate(grid, axis=1).ravel()
     behind = np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:n], ahead[REACH : REACH + n])
     change = np.zeros(n + 1, np.int64)
     long = np.flatnonzero(block.ends - block.starts >= SPAN)
     np.add.at(change, block.starts[long], 1)
     np.add.at(change, np.minimum(block.ends[long] - SPAN + 1, n), -1)
     starts = np.flatnonzero(np.cumsum(change[:n]) > 0)
-    offset = (least[starts] - starts.astype(np.uint64)) & low
-    return starts, starts + offset.astype(np.int64)
+    # A stretch ends in the row where it starts or in the next one; of equal grams the first row's wins.
+    left, right = behind[starts], ahead[starts + REACH]
+    first = (left | _COLUMN) <= (right | _COLUMN)
+    row = np.where(first, starts, starts + REACH) // wide
+    return starts, row * wide + (np.where(first, left, right) & _COLUMN).astype(np.int64)
 
 
 def _batch(*columns: np.ndarray) -> pa.RecordBatch:
@@ -230,8 +230,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256. All copies
     of a string go, the first included; strings are judged on the input. A
-    null text counts as empty; texts below 200 bytes stay whole. Texts over
-    16 MB may keep a repeat that is periodic just where a multiple of 16 MB lies.
+    null text counts as empty; texts below 200 bytes stay whole.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("node"), text.alias("text"))

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -323,6 +324,14 @@ def test_repeated_strings(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_anchors_of_a_periodic_text_over_16_mb():
+    """Every stretch of one repeated letter has its anchor at its start, wherever it lies."""
+    text = pa.array(["a" * ((1 << 24) + 1000)])
+    (block,) = repeated_passages.blocks(text)
+    starts, at = repeated_passages._anchors(block, repeated_passages.Hasher.of_bytes(block.data))
+    assert len(starts) == (1 << 24) + 801 and (starts == at).all()
+
+
 def test_pipeline_stages(spark, docs, data_root):
     import corpus_pipeline
 
