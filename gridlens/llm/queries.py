@@ -6,6 +6,7 @@ returns one row per document.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import sentencepiece
@@ -16,19 +17,24 @@ from gridlens.llm import (
     decontamination,
     language_id,
     near_duplicates,
+    periodic_runs,
     quality_rules,
     repeated_passages,
     secrets,
     segmentation,
     sharding,
     token_counts,
+    token_files,
     toxicity,
+    vector_codes,
 )
 from gridlens.llm.folds import held_out
+from gridlens.session import scratch_path
 
 SHARDS = 24
 TOXIC_FROM = 0.7
 CONTEXT_TOKENS = 4096
+END_ID = 1
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -118,3 +124,55 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     return repeated_passages.remove_repeats(read(spark, base_dir, "documents"))
+
+
+def token_id_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, length and checksum of every document in files of token ids, read back from them."""
+    path = scratch_path(spark, "token-ids")
+    tokenizer = tokenizer_file("word_bpe_49k.json").decode()
+    token_files.write_token_files(read(spark, base_dir, "documents"), path, tokenizer, END_ID)
+    return token_files.describe_token_files(spark, path)
+
+
+def vector_part_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the error of all embeddings of its label."""
+    vectors = read(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded = vector_codes.encode_vectors(vectors)
+    entries = ",".join(map(str, coded.entries.reshape(-1).tolist()))
+    rows = coded.rows.withColumn("of_label", F.struct("label"))
+    labels = rows.groupBy("of_label").agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return rows.join(labels, "of_label").select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Number of repeated stretches of every document, the longest one, and digests of all results.
+
+    Of equally long runs the first counts, then the one with the smaller period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("n")))
+    best = found.withColumn("best", F.array_min(ranked))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, period = F.col("best.n"), F.col("best.period")
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("best.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_stretches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated stretches of the documents as they are."""
+    return describe_runs(read(spark, base_dir, "documents"))
