@@ -35,10 +35,12 @@ RENEWAL = 8
 GAIN = 24
 MOST_COUNTED = 1 << 22
 PAIR_SLOTS = 1 << 16
-#: How reliable a context has been: never seen, or in eighths of its predictions.
-LEVELS = 9
+#: How reliable a context has been: never seen, or right so many times in a row.
+LEVEL_BITS = 3
+LEVELS = 1 << LEVEL_BITS
 MOST_ODDS = 64
-ID_BITS = 21
+ID_BITS = 20
+MOST_KINDS = 1 << ID_BITS
 WORD = np.uint64(32)
 LEAST_RANGE = np.uint64(1 << 32)
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -49,24 +51,20 @@ class BlockDamaged(ValueError):
 
 
 class _Memory:
-    """The last successor of each context of one order, and how often it was right."""
+    """The last successor of each context of one order, and how often in a row it was right."""
 
     def __init__(self, slots: int):
         self.last = np.zeros(slots, np.int64)
-        self.record = np.zeros(slots, np.int64)
 
     def look_up(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        last, record = self.last[at], self.record[at]
-        # Both numbers are small, so the quotient is the same on every machine.
-        share = ((record & 0xFFFFFFFF) * 7.0 + 3.0) / ((record >> 32) + 1.0)
-        level = (share.astype(np.int64) + 1) * (last > 0)
-        return last & ((1 << ID_BITS) - 1), level
+        """Predicted ids, and their levels: 0 if the context is new, else 1 and the times in a row."""
+        last = self.last[at]
+        return last & (MOST_KINDS - 1), (last >> ID_BITS) & (LEVELS - 1)
 
-    def learn(self, at: np.ndarray, ids: np.ndarray, right: np.ndarray, step: int) -> None:
-        # The latest step wins, and within one step the last stretch, in whatever order NumPy writes.
-        order = (step * LANES + np.arange(len(ids)) + 1) << ID_BITS
-        np.maximum.at(self.last, at, order | ids)
-        np.add.at(self.record, at, (1 << 32) + right.astype(np.int64))
+    def learn(self, at: np.ndarray, ids: np.ndarray, level: np.ndarray, right: np.ndarray, order: np.ndarray) -> None:
+        # The largest order wins, in whatever order NumPy writes.
+        level = np.minimum(level * right + 1, LEVELS - 1)
+        np.maximum.at(self.last, at, order | (level << ID_BITS) | ids)
 
 
 class _Mixture:
@@ -90,14 +88,15 @@ class _Mixture:
         self.at_single = self.previous[:lanes]
         mixed = self.before[:lanes] * 0x9E3779B1 + self.at_single * 0x85EBCA6B
         self.at_pair = (mixed ^ (mixed >> 17)) & (PAIR_SLOTS - 1)
-        self.by_single, level_1 = self.single.look_up(self.at_single)
-        self.by_pair, level_2 = self.pair.look_up(self.at_pair)
-        self.level = level_2 * LEVELS + level_1
+        self.by_single, self.level_1 = self.single.look_up(self.at_single)
+        self.by_pair, self.level_2 = self.pair.look_up(self.at_pair)
+        self.level = self.level_2 * LEVELS + self.level_1
         total = int(self.below[-1])
         weights = np.minimum(total * self.outcomes[:2] // self.outcomes[2], MOST_ODDS * total)
-        self.seen_1, self.seen_2 = level_1 > 0, level_2 > 0
-        self.pair_weight = weights[0][self.level] * self.seen_2
-        self.single_weight = weights[1][self.level] * self.seen_1
+        # Nothing can be predicted in a new context.
+        weights = weights.reshape(2, LEVELS, LEVELS)
+        weights[0, 0] = weights[1, :, 0] = 0
+        self.pair_weight, self.single_weight = weights.reshape(2, -1)[:, self.level]
         self.total = total + self.single_weight + self.pair_weight
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,15 +108,12 @@ class _Mixture:
 
     def id_at(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds ``value``: take out the weights that lie below it."""
-        swap = self.by_single > self.by_pair
-        for which in (False, True):  # the smaller predicted id first
-            own = swap == which
-            guess = np.where(own, self.by_single, self.by_pair)
-            weight = np.where(own, self.single_weight, self.pair_weight)
+        lower, upper = np.minimum(self.by_single, self.by_pair), np.maximum(self.by_single, self.by_pair)
+        weight = np.where(self.by_single < self.by_pair, self.single_weight, self.pair_weight)
+        for guess, extra in (lower, weight), (upper, self.single_weight + self.pair_weight - weight):
             # Inside the extra weight the value falls back to the id's own counts.
-            value = np.where(
-                value >= self.below[guess], np.maximum(value - weight, self.below[guess]), value
-            )
+            least = self.below[guess]
+            value = np.where(value >= least, np.maximum(value - extra, least), value)
         return np.searchsorted(self.below, value.astype(np.int32), "right") - 1
 
     def _renew(self) -> None:
@@ -128,11 +124,13 @@ class _Mixture:
         np.cumsum(self.sizes, out=self.below[1:])
 
     def learn(self, ids: np.ndarray) -> None:
-        held_1, held_2 = self.seen_1 & (self.by_single == ids), self.seen_2 & (self.by_pair == ids)
-        outcome = np.where(held_2, 0, np.where(held_1, 1, 2)) * LEVELS**2 + self.level
+        held_1, held_2 = self.by_single == ids, self.by_pair == ids
+        outcome = (2 - (held_1 & (self.level_1 > 0))) * ~(held_2 & (self.level_2 > 0))
+        outcome = outcome * LEVELS**2 + self.level
         self.outcomes += np.bincount(outcome, minlength=3 * LEVELS**2).reshape(3, -1)
-        self.single.learn(self.at_single, ids, held_1, self.step)
-        self.pair.learn(self.at_pair, ids, held_2, self.step)
+        order = np.arange(self.step * LANES, self.step * LANES + len(ids)) << (ID_BITS + LEVEL_BITS)
+        self.single.learn(self.at_single, ids, self.level_1, held_1, order)
+        self.pair.learn(self.at_pair, ids, self.level_2, held_2, order)
         np.add.at(self.counts, ids, GAIN)
         if self.step < RENEWAL or self.step % RENEWAL == 0:
             self._renew()
@@ -141,6 +139,11 @@ class _Mixture:
         self.step += 1
 
 
+def _unit(width: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """About width / total, and never more. Doubles are quicker than whole numbers here, and as exact everywhere."""
+    return (width.astype(np.float64) * (1 - 2.0**-50) / total).astype(np.uint64)
+
+
 def _layout(n: int) -> tuple[int, int]:
     """Steps, and stretches of that many ids; only the last stretch may be shorter."""
     steps = max(LEAST_STEPS, -(-n // LANES))
@@ -150,7 +153,7 @@ def _layout(n: int) -> tuple[int, int]:
 def encode_block(ids: np.ndarray, n_kinds: int) -> bytes:
     """Compress ids from 0 to ``n_kinds`` - 1."""
     n = len(ids)
-    if n and not 0 <= int(ids.min()) <= int(ids.max()) < n_kinds < 1 << (ID_BITS - 1):
+    if n and not 0 <= int(ids.min()) <= int(ids.max()) < n_kinds < MOST_KINDS:
         raise ValueError(f"ids must lie in 0 to {n_kinds - 1}")
     checksum = zlib.crc32(ids.astype("<u4").tobytes())
     steps, lanes = _layout(n)
@@ -174,7 +177,7 @@ def encode_block(ids: np.ndarray, n_kinds: int) -> bytes:
         now = columns[step, :active]
         model.predict(active)
         start, size = model.interval(now)
-        unit = width[:active] // model.total.astype(np.uint64)
+        unit = _unit(width[:active], model.total)
         moved = low[:active] + unit * start.astype(np.uint64)
         over = np.flatnonzero(moved < low[:active])
         words[written[over] - 1, over] += np.uint64(1)
@@ -201,7 +204,7 @@ def decode_block(block: bytes) -> np.ndarray:
     if len(block) < HEADER.size:
         raise BlockDamaged("shorter than a header")
     magic, n, n_kinds, steps, checksum = HEADER.unpack_from(block)
-    if magic != MAGIC or (n and (_layout(n)[0] != steps or not 0 < n_kinds < 1 << (ID_BITS - 1))):
+    if magic != MAGIC or (n and (_layout(n)[0] != steps or not 0 < n_kinds < MOST_KINDS)):
         raise BlockDamaged("no block of token ids")
     lanes = _layout(n)[1]
     if (len(block) - HEADER.size) % 4 or len(block) < HEADER.size + 4 * lanes:
@@ -239,7 +242,7 @@ def _decode(ids: np.ndarray, full: int, body: np.ndarray, ends: np.ndarray, n_ki
         if not active:
             break
         model.predict(active)
-        unit = width[:active] // model.total.astype(np.uint64)
+        unit = _unit(width[:active], model.total)
         value = np.minimum((above[:active] // unit).astype(np.int64), model.total - 1)
         now = model.id_at(value)
         start, size = model.interval(now)

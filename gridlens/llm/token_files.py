@@ -18,6 +18,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from tokenizers import Tokenizer
 from gridlens.llm.id_coder import decode_block, encode_block
 
 BLOCK_IDS = 1 << 20
-BATCH_BYTES = 4 << 20
-MEMO_WORDS = 500_000
+BATCH_BYTES = 8 << 20
+MEMO_WORDS = 1_000_000
 LINE_WORDS = 2000
 WORD_END_MARK = "</w>"
 NO_IDS = np.zeros(0, np.int32)
@@ -41,6 +42,10 @@ _LETTERS = r"^\pL+$"
 ADDED_MARK = "<"
 
 
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
     """Encodes texts word by word, and each distinct word once while it is remembered.
 
@@ -75,12 +80,12 @@ class WordEncoder:
         at = np.flatnonzero(plain)
         lines = [at[i : i + LINE_WORDS] for i in range(0, len(at), LINE_WORDS)]
         # Words of letters alone are encoded in lines of many; the end of each shows in its last token.
-        joined = self._ids([" ".join(words.take(pa.array(line)).to_pylist()) for line in lines])
+        joined = self._ids([" ".join(_strings(words.take(pa.array(line)))) for line in lines])
         for line, ids in zip(lines, joined):
             if self.last[ids].sum() != len(line):  # a letter that is rewritten as several characters
                 plain[line] = False
         joined = np.concatenate([NO_IDS, *(ids for line, ids in zip(lines, joined) if plain[line[0]])])
-        others = self._ids(words.filter(pa.array(~plain)).to_pylist())
+        others = self._ids(_strings(words.filter(pa.array(~plain))))
         sizes = np.zeros(len(words), np.int64)
         sizes[plain] = np.diff(np.flatnonzero(self.last[joined]), prepend=-1)
         sizes[~plain] = [len(ids) for ids in others]
@@ -103,7 +108,7 @@ class WordEncoder:
         lists = pc.split_pattern(pc.replace_substring_regex(texts, _WORD_END, r"\1 \2"), " ")
         words = lists.flatten().dictionary_encode()
         distinct, indices = words.dictionary, words.indices.to_numpy()
-        place = np.array([self.place.get(w, -1) for w in distinct.to_pylist()], np.int64)
+        place = np.fromiter(map(self.place.get, _strings(distinct), repeat(-1)), np.int64, len(distinct))
         missing = np.flatnonzero(place < 0)
         new_ids, new_sizes = self._encode_words(distinct.take(pa.array(missing)))
         ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(new_sizes)])
@@ -115,7 +120,7 @@ class WordEncoder:
         ids = known[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
         bounds = upto[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         if len(self.place) + len(missing) <= MEMO_WORDS:
-            self.place.update(zip(distinct.take(pa.array(missing)).to_pylist(), range(len(self.ends) - 1, len(ends))))
+            self.place.update(zip(_strings(distinct.take(pa.array(missing))), range(len(self.ends) - 1, len(ends))))
             self.known, self.ends = known, ends
         return ids, np.diff(bounds)
 
