@@ -18,6 +18,7 @@ from gridlens.operators.cells import (
     valid_boards,
 )
 from gridlens.operators.compare import locate_pattern, match_pattern, shape_census, summarize_grids
+from gridlens.operators.holes import clean_mask
 from gridlens.operators.neighbors import (
     annotate_neighbors,
     boundary_cells,

@@ -68,8 +68,8 @@ def positions(boards: DataFrame, rows: tuple[int, int] | None = None, cols: tupl
     )
 
 
-def _runs(runs: DataFrame, value: str) -> DataFrame:
-    """Expand ``board_id, r, lo, hi`` runs of empty positions into rows with ``value = 0``.
+def expand_runs(runs: DataFrame) -> DataFrame:
+    """Every position of ``board_id, r, lo, hi`` runs within board rows.
 
     Runs are cut into chunks that are hash-repartitioned before expansion,
     so even a very long run is spread over tasks.
@@ -82,7 +82,6 @@ def _runs(runs: DataFrame, value: str) -> DataFrame:
         "board_id",
         "r",
         F.explode(F.sequence(F.col("c0"), F.least(F.col("c0") + chunk - 1, F.col("hi")))).alias("c"),
-        F.lit(0).cast("long").alias(value),
     )
 
 
@@ -91,37 +90,33 @@ def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
 
     ``sparse`` holds unique in-bounds ``board_id, r, c`` rows with ``value``
     (and, if it carries them, the board extent, which saves a join).
-    Within each board row, the empty run after each sparse position (and the
-    one before the first) is found with a window over that row's sparse
-    positions and expanded locally; rows without any sparse position are
+    Board rows are cut into stretches of ``COLUMN_CHUNK`` columns, so a very
+    wide row is shared by many tasks. Within each stretch, the empty run after
+    each sparse position (and the one before the first) is found with a window
+    and expanded locally; stretches without any sparse position are
     filled from the board extent. No dense row is ever shuffled.
     """
     if "n_cols" in sparse.columns:
         with_extent = sparse
     else:
         with_extent = sparse.join(valid_boards(boards), "board_id")
-    row = Window.partitionBy("board_id", "r").orderBy("c")
-    marked = with_extent.select(
-        "board_id",
-        "r",
-        "c",
-        "n_cols",
-        F.lag("c").over(row).alias("prev_c"),
-        F.lead("c").over(row).alias("next_c"),
-    )
-    after = marked.select(
-        "board_id", "r", (F.col("c") + 1).alias("lo"), (F.coalesce("next_c", "n_cols") - 1).alias("hi")
-    )
+    chunk = F.lit(COLUMN_CHUNK).cast("long")
+    with_extent = with_extent.select(*KEY, "n_cols", (F.col("c") - F.pmod("c", chunk)).alias("c0"))
+    row = Window.partitionBy("board_id", "r", "c0").orderBy("c")
+    marked = with_extent.select("*", F.lag("c").over(row).alias("prev_c"), F.lead("c").over(row).alias("next_c"))
+    end = F.least("n_cols", F.col("c0") + chunk)
+    after = marked.select("board_id", "r", (F.col("c") + 1).alias("lo"), (F.coalesce("next_c", end) - 1).alias("hi"))
     before = marked.where(F.col("prev_c").isNull()).select(
-        "board_id", "r", F.lit(0).cast("long").alias("lo"), (F.col("c") - 1).alias("hi")
+        "board_id", "r", F.col("c0").alias("lo"), (F.col("c") - 1).alias("hi")
     )
-    used_rows = sparse.select("board_id", "r").distinct()
-    empty_rows = (
+    used = with_extent.select("board_id", "r", "c0").distinct()
+    empty = (
         board_rows(boards)
-        .join(used_rows, ["board_id", "r"], "left_anti")
-        .select("board_id", "r", F.col("lo_c").alias("lo"), F.col("hi_c").alias("hi"))
+        .select("board_id", "r", F.explode(F.sequence("lo_c", "hi_c", chunk)).alias("c0"), "hi_c")
+        .join(used, ["board_id", "r", "c0"], "left_anti")
+        .select("board_id", "r", F.col("c0").alias("lo"), F.least(F.col("c0") + chunk - 1, F.col("hi_c")).alias("hi"))
     )
-    zeros = _runs(after.unionByName(before).unionByName(empty_rows), value)
+    zeros = expand_runs(after.unionByName(before).unionByName(empty)).withColumn(value, F.lit(0).cast("long"))
     return sparse.select(*KEY, value).unionByName(zeros)
 
 

@@ -77,55 +77,13 @@ def _node(prefix: str) -> F.Column:
     return F.struct(F.col(f"{prefix}r").alias("r"), F.col(f"{prefix}c").alias("c"))
 
 
-def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
-    """``board_id, r, c, region_r, region_c, region_size`` for every cell.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``board_id, node, label`` for every end of an edge ``board_id, a, b``.
 
-    ``cells`` must carry the extent (see :func:`clean_cells`).
+    The label is the smallest node linked to it. Each round takes the smallest
+    label among neighbours and then follows that label once, so chains shorten quickly.
     """
-    tiled = cells.select(*KEY, "n_rows", "n_cols").withColumns(
-        {"ti": F.floor(F.col("r") / tile).cast("long"), "tj": F.floor(F.col("c") / tile).cast("long")}
-    )
-    local = materialize(
-        tiled.select("board_id", "r", "c", "ti", "tj")
-        .groupBy("board_id", "ti", "tj")
-        .applyInPandas(_local_labeller(tile), LOCAL_OUTPUT)
-    )
-
-    # Edges between components of neighbouring tiles, from border cells only.
-    border = tiled.where(
-        (F.pmod("r", F.lit(tile)) == 0)
-        | (F.pmod("r", F.lit(tile)) == tile - 1)
-        | (F.pmod("c", F.lit(tile)) == 0)
-        | (F.pmod("c", F.lit(tile)) == tile - 1)
-    )
-    offsets = F.array(
-        *[F.struct(F.lit(dr).cast("long").alias("dr"), F.lit(dc).cast("long").alias("dc")) for dr, dc in STENCIL if (dr, dc) != (0, 0)]
-    )
-    reach = (
-        border.select("board_id", "r", "c", "ti", "tj", "n_rows", "n_cols", F.inline(offsets))
-        .select(
-            "board_id",
-            "r",
-            "c",
-            (F.col("r") + F.col("dr")).alias("nr"),
-            (F.col("c") + F.col("dc")).alias("nc"),
-            "ti",
-            "tj",
-        )
-        .where(
-            (F.floor(F.col("nr") / tile) != F.col("ti")) | (F.floor(F.col("nc") / tile) != F.col("tj"))
-        )
-    )
-    mine = local.select("board_id", "r", "c", _node("l").alias("a"))
-    theirs = local.select("board_id", F.col("r").alias("nr"), F.col("c").alias("nc"), _node("l").alias("b"))
-    edges = materialize(
-        reach.join(mine, ["board_id", "r", "c"])
-        .join(theirs, ["board_id", "nr", "nc"])
-        .where(F.col("a") != F.col("b"))
-        .select("board_id", "a", "b")
-        .distinct()
-    )
-
+    edges = materialize(edges.distinct())
     both = edges.unionByName(edges.select("board_id", F.col("b").alias("a"), F.col("a").alias("b")))
     labels = materialize(both.select("board_id", F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     while True:  # labels only decrease, so this ends
@@ -146,13 +104,43 @@ def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
         labels = nxt
         if changed == 0:
             break
+    discard(edges)
+    return labels
+
+
+def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
+    """``board_id, r, c, region_r, region_c, region_size`` for every cell.
 
-    final = local.select("board_id", "r", "c", _node("l").alias("node")).join(labels, ["board_id", "node"], "left").select(
-        "board_id", "r", "c", F.coalesce("label", "node").alias("label")
+    ``cells`` must carry the extent (see :func:`clean_cells`).
+    """
+    tiled = cells.select(*KEY).withColumns({"ti": F.floor(F.col("r") / tile), "tj": F.floor(F.col("c") / tile)})
+    local = materialize(
+        tiled.groupBy("board_id", "ti", "tj").applyInPandas(_local_labeller(tile), LOCAL_OUTPUT)
+    )
+
+    # Links between components of neighbouring tiles, from the labelled cells on tile borders.
+    border = local.where(
+        (F.pmod("r", F.lit(tile)) == 0)
+        | (F.pmod("r", F.lit(tile)) == tile - 1)
+        | (F.pmod("c", F.lit(tile)) == 0)
+        | (F.pmod("c", F.lit(tile)) == tile - 1)
+    ).select("board_id", "r", "c", _node("l").alias("a"))
+    # Half of the directions reach every pair of neighbours once.
+    onward = [(dr, dc) for dr, dc in STENCIL if (dr, dc) > (0, 0)]
+    offsets = F.array(*[F.struct(F.lit(dr).cast("long").alias("dr"), F.lit(dc).cast("long").alias("dc")) for dr, dc in onward])
+    reach = border.select("board_id", "r", "c", "a", F.inline(offsets)).select(
+        "board_id", (F.col("r") + F.col("dr")).alias("r"), (F.col("c") + F.col("dc")).alias("c"), "a"
     )
-    final = materialize(final)
-    sizes = final.groupBy("board_id", "label").agg(F.count(F.lit(1)).alias("region_size"))
-    return final.join(sizes, ["board_id", "label"]).select(
+    edges = reach.join(border.withColumnRenamed("a", "b"), KEY).where(F.col("a") != F.col("b"))
+    labels = component_labels(edges.select("board_id", "a", "b"))
+
+    # Sizes are counted per component of a tile first, so no task gets all cells of a large region.
+    parts = local.groupBy("board_id", _node("l").alias("node")).agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.join(labels, ["board_id", "node"], "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = parts.groupBy("board_id", "label").agg(F.sum("n").alias("region_size"))
+    regions = materialize(parts.drop("n").join(sizes, ["board_id", "label"]))
+    discard(labels)
+    return local.select(*KEY, _node("l").alias("node")).join(regions, ["board_id", "node"]).select(
         *KEY,
         F.col("label.r").alias("region_r"),
         F.col("label.c").alias("region_c"),

@@ -416,3 +416,49 @@ GRID_SQL = {
     "points_quality_report": POINTS_QUALITY_REPORT,
     "board_validation": BOARD_VALIDATION,
 }
+
+# Open connections at every arrival, as a running sum over arrivals and replies.
+PEAK_CONNECTIONS = """
+WITH asked AS (SELECT request_id, min(received_at) AS a FROM run_requests GROUP BY 1),
+answered AS (SELECT request_id, min(replied_at) AS b FROM run_replies GROUP BY 1),
+open AS (SELECT a, b FROM asked JOIN answered USING (request_id) WHERE b > a),
+moments AS (
+  SELECT t, sum(d) AS d, sum(s) AS s
+  FROM (SELECT a AS t, 1 AS d, 1 AS s FROM open UNION ALL SELECT b, -1, 0 FROM open) GROUP BY t
+),
+counted AS (SELECT t, s, sum(d) OVER (ORDER BY t) AS n FROM moments)
+SELECT CAST(date_trunc('hour', t) AS TIMESTAMP) AS hour, CAST(sum(s) AS BIGINT) AS n_arrived,
+  CAST(max(n) AS BIGINT) AS peak_open, arg_min(t, (-n, t)) AS peak_at
+FROM counted WHERE s > 0 GROUP BY 1"""
+
+UNANSWERED_REQUESTS = """
+WITH asked AS (
+  SELECT request_id, min((received_at, client)) AS q FROM run_requests WHERE body <> '' GROUP BY 1
+),
+answered AS (SELECT request_id, min(replied_at) AS replied_at FROM run_replies GROUP BY 1)
+SELECT request_id, q[1] AS received_at, q[2] AS client, replied_at,
+  date_diff('microsecond', q[1], replied_at) AS waited_us
+FROM asked LEFT JOIN answered USING (request_id)
+WHERE replied_at IS NULL OR date_diff('microsecond', q[1], replied_at) > 300000000"""
+
+CELL_HISTORY = """
+WITH loads AS (
+  SELECT b.board_id, r, c, b.loaded_at, max(v) AS v
+  FROM board_cells b JOIN boards USING (board_id)
+  WHERE n_rows >= 1 AND n_cols >= 1 AND r >= 0 AND r < n_rows AND c >= 0 AND c < n_cols AND v IS NOT NULL
+  GROUP BY ALL
+),
+changes AS (
+  SELECT *, lag(v) OVER (PARTITION BY board_id, r, c ORDER BY loaded_at) AS before FROM loads
+  QUALIFY before IS DISTINCT FROM v
+)
+SELECT board_id, r, c, loaded_at AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY board_id, r, c ORDER BY loaded_at) AS valid_to, v
+FROM changes"""
+
+#: What jobs and run analyses return.
+JOB_SQL = {
+    "peak_connections": PEAK_CONNECTIONS,
+    "stream_unanswered_requests": UNANSWERED_REQUESTS,
+    "cell_history_job": CELL_HISTORY,
+}

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens import operators as ops
@@ -26,7 +27,7 @@ from gridlens.functions.timing import durations, mark_times
 from gridlens.operators.cells import EXTENT, KEY, valid_boards
 from gridlens.operators.rules import LIFE, Rule
 from gridlens.plans import run_queries
-from gridlens.session import scratch_path
+from gridlens.session import delete_path, materialize, scratch_path
 from gridlens.sources import bin_points, latest_point_rows, read_table
 from gridlens.sources.points import classify_points
 from gridlens.sources.sinks import (
@@ -276,26 +277,42 @@ def compact_cells(spark: SparkSession, target_root: str) -> None:
         write_version(rows, _out(target_root, "table"), base + 1, covers=pending)
 
 
+def load_batches(raw: DataFrame, applied: list[int]) -> Iterator[tuple[int, DataFrame]]:
+    """The raw cells week by week of loading, each with an id made from its week and rows.
+
+    Weeks whose ids are in ``applied`` are skipped. The others are written once,
+    one folder per week, so that the raw table is not read again for each of them.
+    """
+    spark = raw.sparkSession
+    dated = raw.withColumn("week", F.date_trunc("week", "loaded_at").cast("date"))
+    weeks = dated.groupBy("week").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*KEY, "v", "loaded_at")).alias("rows")
+    )
+    named = weeks.select("week", F.shiftrightunsigned(F.xxhash64("week", "n", "rows"), 1).alias("batch_id"))
+    new = [r for r in named.orderBy("week").collect() if r.batch_id not in set(applied)]
+    if not new and not applied:
+        yield 0, raw.limit(0)
+    if new:
+        staged = scratch_path(spark, "load-weeks")
+        these = F.lit(False)
+        for r in new:
+            these |= F.col("week").eqNullSafe(F.lit(r.week))
+        dated.where(these).write.partitionBy("week").parquet(staged)
+        rows = spark.read.schema(dated.schema).parquet(staged)
+        for r in new:
+            yield r.batch_id, rows.where(F.col("week").eqNullSafe(F.lit(r.week))).drop("week")
+        delete_path(spark, staged)
+
+
 def run_cells_upsert(spark: SparkSession, base_dir: str, out_dir: str) -> str:
     """Merge the raw cells week by week of loading, then compact; returns the table's root.
 
     A batch is named by its week and rows: a rerun skips weeks that have not
     changed and merges those that have received late rows.
     """
-    boards = read_table(spark, base_dir, "boards")
-    raw = read_table(spark, base_dir, "board_cells")
-    week = F.date_sub(F.to_date("loaded_at"), F.weekday(F.to_date("loaded_at")))
-    weeks = raw.groupBy(week.alias("week")).agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*KEY, "v", "loaded_at")).alias("rows")
-    )
-    named = weeks.select("week", F.shiftrightunsigned(F.xxhash64("week", "n", "rows"), 1).alias("batch_id"))
-    for r in named.orderBy("week").collect() or [Row(week=None, batch_id=0)]:
-        if r.week is None:
-            batch = raw.where(F.col("loaded_at").isNull())
-        else:
-            start, end = (F.lit(str(r.week + dt.timedelta(days=d))).cast("timestamp_ntz") for d in (0, 7))
-            batch = raw.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        apply_cell_batch(spark, out_dir, batch, boards, r.batch_id)
+    boards, raw = read_table(spark, base_dir, "boards"), read_table(spark, base_dir, "board_cells")
+    for batch_id, batch in load_batches(raw, committed_versions(spark, _out(out_dir, "batches"))):
+        apply_cell_batch(spark, out_dir, batch, boards, batch_id)
     compact_cells(spark, out_dir)
     return out_dir
 
@@ -304,6 +321,101 @@ def cells_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_current_cells(spark, run_cells_upsert(spark, base_dir, scratch_path(spark, "current")))
 
 
+# --- cell history ----------------------------------------------------------
+
+
+def loaded_values(rows: DataFrame) -> DataFrame:
+    """The value of each cell at each time it was loaded: the largest of that time."""
+    return rows.groupBy(*KEY, "loaded_at").agg(F.max("v").alias("v"))
+
+
+def history_periods(loads: DataFrame) -> DataFrame:
+    """``board_id, r, c, valid_from, valid_to, v``: the times during which a cell kept a value.
+
+    ``loads`` has one row per cell and load time. A load that repeats the value in
+    force starts no period. The last period of a cell has no end.
+    """
+    cell = Window.partitionBy(*KEY).orderBy("loaded_at")
+    changed = loads.withColumn("before", F.lag("v").over(cell)).where(~F.col("v").eqNullSafe(F.col("before")))
+    return changed.select(
+        *KEY, F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(cell).alias("valid_to"), "v"
+    )
+
+
+def apply_history_batch(spark: SparkSession, target_root: str, batch: DataFrame, boards: DataFrame, batch_id: int) -> bool:
+    """Merge one load batch into the history; returns False if it is already part of it.
+
+    A late batch may split a period, which needs the loads that repeated a
+    value. So every load is kept, and batches may come in any order.
+    """
+    loads = _out(target_root, "loads")
+    if is_committed(spark, loads, batch_id):
+        return False
+    write_version(loaded_values(upsert_rows(batch, boards)), loads, batch_id)
+    return True
+
+
+def update_history(spark: SparkSession, target_root: str) -> None:
+    """Bring the history table up to all batches merged so far.
+
+    Only cells in new batches are worked out again; the periods of all others
+    are copied as they are.
+    """
+    loads, table = _out(target_root, "loads"), _out(target_root, "history")
+    new = uncovered_versions(spark, loads, by=table)
+    if not new:
+        return
+    rows = loaded_values(read_version(spark, loads, *committed_versions(spark, loads)))
+    base = latest_version(spark, table)
+    if base is None:
+        history = history_periods(rows)
+    else:
+        touched = read_version(spark, loads, *new).select(*KEY).distinct()
+        history = read_version(spark, table, base).join(touched, KEY, "left_anti")
+        history = history.unionByName(history_periods(rows.join(touched, KEY, "left_semi")))
+    write_version(history, table, (base or 0) + 1, covers=new)
+
+
+def read_cell_history(spark: SparkSession, target_root: str) -> DataFrame:
+    table = _out(target_root, "history")
+    return read_version(spark, table, latest_version(spark, table))
+
+
+def cells_as_of(history: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The cells and values of all boards as they stood at ``moment``."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(*KEY, "v")
+
+
+def run_cell_history(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Merge the raw cells week by week of loading into the history; returns its root."""
+    boards, raw = read_table(spark, base_dir, "boards"), read_table(spark, base_dir, "board_cells")
+    for batch_id, batch in load_batches(raw, committed_versions(spark, _out(out_dir, "loads"))):
+        apply_history_batch(spark, out_dir, batch, boards, batch_id)
+    update_history(spark, out_dir)
+    return out_dir
+
+
+def cell_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_cell_history(spark, run_cell_history(spark, base_dir, scratch_path(spark, "history")))
+
+
+# --- mask cleanup -----------------------------------------------------------
+
+
+def run_mask_cleanup(spark: SparkSession, base_dir: str, out_dir: str, min_size: int = 4) -> str:
+    """Write every board's mask without small regions and holes to ``out_dir/mask``."""
+    boards = read_table(spark, base_dir, "boards")
+    cells = ops.clean_cells(read_table(spark, base_dir, "board_cells"), boards)
+    path = _out(out_dir, "mask")
+    ops.clean_mask(materialize(cells), min_size).write.mode("overwrite").parquet(path)
+    return path
+
+
+def mask_cleanup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(run_mask_cleanup(spark, base_dir, scratch_path(spark, "mask")))
+
+
 # --- requests, timing, replies, report -------------------------------------
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import connections
 from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows as blocks_of, parse_replies
 from gridlens.functions.requests import typed_requests, validate_requests as validate
 from gridlens.functions.timing import durations, mark_times, marks_quality as marks_report, phase_durations as phases
@@ -294,3 +295,9 @@ def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "engine", "tamanho", "geracoes", "reply_kind", "reported_side", "reported_passes",
         "comp_us", "total_us", "duration_s",
     )
+
+
+def peak_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, the most gateway connections open at the same time, for sizing the gateway."""
+    requests, replies = read_table(spark, base_dir, "run_requests"), read_table(spark, base_dir, "run_replies")
+    return connections.peak_connections(connections.connections(requests, replies))

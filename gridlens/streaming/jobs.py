@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlens.functions.connections import unanswered
 from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows, parse_reply_rows
 from gridlens.functions.requests import validate_requests
 from gridlens.functions.timing import MARKS, PHASES, micros_between
@@ -135,6 +136,41 @@ def read_reply_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, _sub(out_dir, "replies")).select(*REPLY_COLUMNS)
 
 
+# --- unanswered requests --------------------------------------------------
+
+REPLY_LIMIT_SECONDS = 300
+
+
+def start_unanswered_requests(
+    spark: SparkSession, requests_dir: str, replies_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+    files_per_batch: int = 1,
+) -> StreamingQuery:
+    """Follow requests and replies together, whichever of the two arrives first.
+
+    Both streams feed one state per request id: the request and its earliest
+    reply. Every batch writes the ids that it changed, so a reply that is read later replaces the
+    open entry of its request. There is no watermark, as a reply may come at
+    any time. Requests with a null or empty body are left out: the gateway
+    never answers them.
+    """
+    asked = read_stream(spark, "run_requests", requests_dir, files_per_batch).where(F.col("body") != "")
+    asked = asked.select("request_id", F.struct("received_at", "client").alias("request"), F.lit(None).cast("timestamp_ntz").alias("replied_at"))
+    answered = read_stream(spark, "run_replies", replies_dir, files_per_batch)
+    answered = answered.select("request_id", F.lit(None).cast(asked.schema["request"].dataType).alias("request"), "replied_at")
+    both = asked.unionByName(answered).groupBy("request_id")
+    pairs = both.agg(F.min("request").alias("request"), F.min("replied_at").alias("replied_at"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("request_id", "request.received_at", "request.client", "replied_at"), _sub(out_dir, "updates"), batch_id)
+
+    return start(pairs, handle, checkpoint_dir, available_now, output_mode="update")
+
+
+def read_unanswered_requests(spark: SparkSession, out_dir: str, limit_seconds: int = REPLY_LIMIT_SECONDS) -> DataFrame:
+    """Requests that so far have no reply within the limit; a reply exactly at the limit is in time."""
+    return unanswered(latest_per_key(read_batches(spark, _sub(out_dir, "updates")), ["request_id"]), limit_seconds)
+
+
 # --- point binning --------------------------------------------------------
 
 
