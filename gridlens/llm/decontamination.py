@@ -4,8 +4,8 @@ Every text becomes hashes of overlapping word runs; of each stretch of
 consecutive runs only the smallest hash is kept. Two texts that share a
 window of ``WINDOW_WORDS`` words keep the same hash inside it, so joining the
 fingerprints of documents and benchmark items finds every shared window.
-Each pair found is then extended: all windows of the item are looked up in
-the document. Everything is built-in Spark functions.
+The hits are then extended: all windows of such a document are looked up
+among those of the items. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -84,8 +84,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # text is looked up.
     present = {r["span"] for r in items.select("span").distinct().collect()} | {WINDOW_WORDS}
     spans = sorted(present)
-    items = items.withColumn(
-        "windows", F.array_distinct(_whole_windows(F.col("item"), F.col("span"), spans))
+    # Written in steps: an expression used inside another one's loop would be computed for each element.
+    items = materialize(
+        items.select(
+            "item_id",
+            "span",
+            F.array_distinct(_whole_windows(F.col("item"), F.col("span"), spans)).alias("windows"),
+            runs(F.col("item"), RUN_WORDS).alias("runs"),
+        )
     )
 
     tokens = texts.select("doc_id", "key", words(F.col("text")).alias("words"))
@@ -109,37 +115,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         ),
     )
     prints = F.when(
-        F.col("span") == WINDOW_WORDS, fingerprints(runs(F.col("item"), RUN_WORDS))
+        F.col("span") == WINDOW_WORDS, fingerprints(F.col("runs"))
     ).otherwise(F.col("windows"))
-    in_items = items.select("item_id", "span", "windows", F.explode(prints).alias("print"))
-    pairs = in_docs.join(
-        in_items.select("item_id", "span", F.xxhash64("windows").alias("item_key"), "print"), ["span", "print"]
-    ).select("key", "item_key").distinct()
-
-    looked_up = (
-        pairs.join(texts.select("key", "text"), "key")
-        .withColumn("words", words(F.col("text")))
-        .join(items.withColumn("item_key", F.xxhash64("windows")), "item_key")
-        .select("key", "item_id", "span", "windows", _whole_windows(F.col("words"), F.col("span"), spans).alias("all"))
-    )
-    at = F.filter(
-        F.transform("all", lambda h, i: F.when(F.array_contains("windows", h), i)), lambda i: i.isNotNull()
+    in_items = items.select("span", F.explode(prints).alias("print"))
+    # Texts that share a fingerprint are looked up once, window by window, whatever the number of items.
+    likely = in_docs.join(in_items.select("span", "print"), ["span", "print"], "left_semi").select("key", "span").distinct()
+    item_windows = items.select("item_id", "span", F.explode("windows").alias("window"))
+    in_texts = (
+        likely.join(texts.select("key", "text").dropDuplicates(["key"]), "key")
+        .select("key", "span", words(F.col("text")).alias("words"))
+        .select("key", "span", F.posexplode(_whole_windows(F.col("words"), F.col("span"), spans)).alias("start", "window"))
     )
-    found = looked_up.select(
-        "key",
-        "item_id",
-        F.transform(at, lambda i: F.struct(i.alias("start"), (i + F.col("span")).alias("end"))).alias("spans"),
-    ).filter(F.size("spans") > 0)
+    hits = materialize(in_texts.join(item_windows.select("span", "window"), ["span", "window"], "left_semi"))
+    # How many words the spans of a text cover, overlaps counted once.
     covered = F.aggregate(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))),
+        F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("span")).alias("end")))),
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
         lambda done, s: F.struct(
             F.greatest(done["end"], s["end"]).alias("end"),
             (done["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(done["end"], s["start"]))).alias("n"),
         ),
     )["n"]
-    hits = found.groupBy("key").agg(
-        covered.alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items")
+    occurring = hits.select("key", "span", "window").distinct().join(item_windows, ["span", "window"])
+    hits = (
+        hits.groupBy("key")
+        .agg(covered.alias("n_hit"))
+        .join(occurring.groupBy("key").agg(F.array_sort(F.collect_set("item_id")).alias("items")), "key")
     )
     none = F.lit(0).cast("long")
     return (

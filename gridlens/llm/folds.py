@@ -17,6 +17,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def share(bound: int, total: int, *key: str) -> Column:
     """Keep about ``bound`` of ``total`` rows, always the same ones, chosen by a hash of ``key``."""
-    if total <= bound:
-        return F.lit(True)
-    return F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(1_000_000)) < int(1e6 * bound / total)
+    return F.lit(True) if total <= bound else drawn(F.lit(bound / total), *key)
+
+
+def drawn(fraction: Column, *key: str) -> Column:
+    """True for about this fraction of rows, by a number from 0 to 1 made of two hashes of ``key``.
+
+    It has twelve decimal places, so a bounded sample of any table keeps its size.
+    """
+    coarse, fine = (F.pmod(F.xxhash64(F.lit(part), *key), F.lit(1_000_000)) for part in ("sample", "finer"))
+    return coarse / 1e6 + fine / 1e12 < fraction

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm import lattice
-from gridlens.llm.folds import held_out
+from gridlens.llm.folds import drawn, held_out
 
 UNDETERMINED = "und"
 UNKNOWN = 1e-9
@@ -109,10 +109,9 @@ def labelled_sample(docs: DataFrame, docs_per_language: int = 1500) -> DataFrame
     if not totals:
         return None
     limit = F.create_map(
-        *(F.lit(x) for lang, n in totals.items() for x in (lang, int(1e6 * docs_per_language / n)))
+        *(F.lit(x) for lang, n in totals.items() for x in (lang, docs_per_language / n))
     )
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < limit[F.col("lang")]
-    return known.filter(chosen)
+    return known.filter(drawn(limit[F.col("lang")], "doc_id"))
 
 
 def fit(

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,8 @@ _SENSITIVE = re.compile(
     r"(?ai:passphrase|password|passwd|pwd|secret|token|api[_ -]?key|private[_ -]?key"
     r"|access[_ -]?key|credential|bearer|authorization|client[_ -]?id|signature)"
 )
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 _DIGIT = re.compile(r"[0-9]")
 #: What may stand between two lines or parts of one secret.
 _GAP = re.compile(r"(?:\\[nr]|[\W_])*")
@@ -120,6 +122,24 @@ def random_like(candidate: str) -> str:
     return np.frombuffer(letters.encode(), np.uint8)[drawn].tobytes().decode()
 
 
+class _Intervals:
+    """Spans merged where they overlap, for quick look-ups."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touch(self, start: int, end: int) -> bool:
+        i = bisect_right(self.ends, start)
+        return i < len(self.starts) and self.starts[i] < end
+
+
 def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
     """(start, end, kind index) by start, in code points; the kinds are those of ``KINDS``."""
     lower = text.lower()
@@ -127,32 +147,37 @@ def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
     spans = [(*m.span(), 0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8] if hinted else []
     spans += [(*m.span(), 1) for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), 2) for m in _HEX.finditer(text)]
-    known = list(spans)
-    done = width = 0
-    measured: set[int] = set()
-    for word in _SENSITIVE.finditer(text) if hinted else ():
+    known = _Intervals(spans)
+    # Every candidate once, in order, since each sensitive word looks at the next ones only.
+    strings = [m.span() for m in _CANDIDATE.finditer(text)] if hinted else []
+    at = done = width = 0
+    measured = -1
+    for word in _SENSITIVE.finditer(text) if strings else ():
         # A candidate may begin in reach and run on; it is never cut at the edge of the reach.
         last_end = None
-        for m in _CANDIDATE.finditer(text, max(done, word.end())):
-            a, b = m.span()
-            if a in measured:
+        begin = max(done, word.end())
+        while at < len(strings) and strings[at][1] - max(strings[at][0], begin) < LEAST_LENGTH:
+            at += 1
+        for i in range(at, len(strings)):
+            a, b = max(strings[i][0], begin), strings[i][1]
+            if a <= measured:
                 break
             if a > word.end() + REACH and (
                 last_end is None or a > last_end + REACH or not _GAP.fullmatch(text, last_end, a)
             ):
                 break
             last_end = b
-            if any(a < end and start < b for start, end, _ in known):
+            if known.touch(a, b):
                 done = b
                 continue
-            measured.add(a)
+            measured = a
             # The readable claims of a signed token stand between dots.
-            same_token = width and text[done:a] == "."
+            same_token = width and a == done + 1 and text[done] == "."
             # A line as wide as the secret before it may be its next line, with or without a digit.
-            if not same_token and b - a != width and not _DIGIT.search(m[0]):
+            if not same_token and b - a != width and not _DIGIT.search(text, a, b):
                 continue
             before, after = text[max(0, a - CONTEXT) : a], text[b : b + CONTEXT]
-            if same_token or meter.is_random(m[0], before, after):
+            if same_token or meter.is_random(text[a:b], before, after):
                 spans.append((a, b, 3))
                 done, width = b, b - a
                 if last := _LAST_LINE.match(text, b):

@@ -33,12 +33,16 @@ loser moron pathetic pig scum shit slut stupid trash worthless
 EXCEPTIONS = """
 class clown|clown fish|fool proof|guinea pig|pig iron|sore loser|trash bag|trash bin|trash can
 """.strip().split("|")
-#: Cyrillic and Greek letters, each with the Latin one that looks the same.
+#: Cyrillic and Greek letters, each with the Latin one that looks the same. Capitals have their own.
+CAPITAL_LOOKALIKES = str.maketrans(
+    dict("АA ВB ЕE КK МM НH ОO РP СC ТT УY ХX ІI ЈJ ЅS ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX".split())
+)
 LOOKALIKES = str.maketrans(
     dict("аa еe оo рp сc уy хx іi јj ѕs ԁd һh αa οo ρp νv ιi κk τt υu".split())
 )
-DIGITS = str.maketrans("013457@$", "oleastas")
-_DISGUISED = re.compile(r"(?<=[^\W\d_])[013457@$]|[013457@$]+(?=[^\W\d_])")
+DIGITS = str.maketrans("013457@$!", "oleastasi")
+#: A symbol for a letter stands beside letters; an exclamation mark only between them.
+_DISGUISED = re.compile(r"(?<=[^\W\d_])(?:[@$]+|[013457]|!(?=[^\W\d_]))|[013457@$]+(?=[^\W\d_])")
 _OTHER = re.compile(r"[\W_]+")
 STEM_LENGTHS = (4, 5, 6)
 SEED_WEIGHT = 3.0
@@ -47,7 +51,7 @@ SEED_WEIGHT = 3.0
 def fold(text: str) -> str:
     """Lower-case words between single spaces, with disguises undone."""
     if not text.isascii():
-        text = unicodedata.normalize("NFKC", text).lower().translate(LOOKALIKES)
+        text = unicodedata.normalize("NFKC", text).translate(CAPITAL_LOOKALIKES).lower().translate(LOOKALIKES)
     text = _DISGUISED.sub(lambda m: m[0].translate(DIGITS), text.lower())
     return one_stroke(f" {_OTHER.sub(' ', text).strip()} ")
 
@@ -87,10 +91,13 @@ def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
                 best[start] = max(weight, best.get(start, 0.0))
             else:
                 excused.append((start, end))
-    for start, end in excused:
-        for at in [at for at in best if start <= at < end]:
-            del best[at]
-    total = sum(best.values())
+    total = last = 0.0
+    excused.sort(reverse=True)
+    for at in sorted(best):
+        while excused and excused[-1][0] <= at:
+            last = max(last, excused.pop()[1])
+        if at >= last:
+            total += best[at]
     return float(np.log1p(total)), float(np.log1p(100 * total / max(1, text.count(" ") - 1)))
 
 

@@ -9,6 +9,7 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import (
     decontamination,
+    folds,
     language_id,
     near_duplicates,
     quality_rules,
@@ -149,6 +151,35 @@ def test_toxic_words_with_a_1():
     assert toxicity.measure("a guinea pig and a class clown", automaton) == (0, 0)
 
 
+@pytest.mark.parametrize("disguised", ["dumba$$", "dumb@ss", "DUMBА$S", "DUМBASS", "ԁumbass"])
+def test_disguised_words(disguised):
+    """Symbols for letters, also at the end of a word, and Cyrillic capitals and small letters."""
+    automaton = toxicity.ToxicityModel({" dumbass ": 3.0}).automaton()
+    assert toxicity.measure(disguised, automaton) == toxicity.measure("dumbass", automaton) != (0, 0)
+    plain = toxicity.ToxicityModel({" stupid ": 3.0}).automaton()
+    assert toxicity.measure("stup!d!", plain) == toxicity.measure("stupid!", plain) != (0, 0)
+
+
+def test_megabytes_of_one_phrase():
+    """Repeated words that each operator looks at closely take seconds, not hours."""
+    began = time.time()
+    automaton = toxicity.ToxicityModel({" trash ": 3.0}).automaton()
+    assert toxicity.measure("trash can " * 500_000, automaton) == (0, 0)
+    assert toxicity.measure("trash can " * 500_000 + "trash", automaton)[0] > 0
+    meter = secrets.NoveltyMeter()
+    assert secrets.find_secrets("token is " * 550_000, meter) == []
+    assert len(secrets.find_secrets("token=abcdefgh1 " * 300_000, meter)) == 300_000  # made up
+    assert time.time() - began < 60
+
+
+def test_samples_of_huge_tables_keep_their_size(spark):
+    ids = spark.range(400_000).withColumnRenamed("id", "doc_id")
+    kept = ids.filter(folds.share(20_000, 400_000, "doc_id")).count()
+    assert 19_000 < kept < 21_000
+    plan = ids.select(folds.share(20_000, 100_000_000_000, "doc_id").alias("x"))._jdf.queryExecution().toString()
+    assert "2.0E-7" in plan
+
+
 def test_secret_spans():
     meter = secrets.NoveltyMeter()
     key = "Zk3x9QpLw7Rt2Vb8Ny5Mc1Hd6Jf4"  # made up
@@ -300,7 +331,10 @@ def test_contamination(spark, docs, texts, empty):
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         return len(mine), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(mine)
 
-    small = docs.filter("doc_id is null or doc_id != 12")
+    small = docs.union(spark.createDataFrame([(12, words(3000, 98) + " " + " ".join(passage), *[None] * 5)], SCHEMA))
+    small = small.filter("doc_id is null or doc_id != 12 or length(text) < 100000")
+    items.append((7, words(3000, 98)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = decontamination.find_contamination(small, benchmark).drop("key")
     assert ranked(got.collect()) == ranked((r.doc_id, *brute(r.text)) for r in small.collect())
     assert decontamination.find_contamination(empty, benchmark).count() == 0
@@ -344,6 +378,18 @@ def test_pipeline_stages(spark, docs, data_root):
     assert {7, 10, 12} <= left and not left & {0, 1, 2, 8, 9, 14}
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, docs, data_root):
+    import corpus_pipeline
+
+    names = ["score", "letters", "lang_pred", "log_chance", "_node", "_key", "id", "same", "row", "c0", "own_id"]
+    rows = docs.withColumn("lang", F.lit("x")).withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, rows, os.path.join(data_root, "sf0.001"))
+        assert out.columns == rows.columns, name
+        kept = out.filter("doc_id is not null").select("doc_id", *names).collect()
+        assert kept and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names), name
+
+
 def test_pipeline_keeps_an_unlabelled_corpus(spark, docs, data_root):
     import corpus_pipeline
 
