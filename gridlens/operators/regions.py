@@ -78,32 +78,31 @@ def _node(prefix: str) -> F.Column:
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """``board_id, node, label`` for every end of an edge ``board_id, a, b``.
+    """``board_id, node, label`` for every end of an edge ``board_id, a, b``, and the label before the last round.
 
     The label is the smallest node linked to it. Each round takes the smallest
     label among neighbours and then follows that label once, so chains shorten quickly.
     """
     edges = materialize(edges.distinct())
     both = edges.unionByName(edges.select("board_id", F.col("b").alias("a"), F.col("a").alias("b")))
+    own = F.col("label").alias("own")
     labels = materialize(both.select("board_id", F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    while True:  # labels only decrease, so this ends
-        sent = both.join(labels.withColumnRenamed("node", "b"), ["board_id", "b"]).select(
-            "board_id", F.col("a").alias("node"), "label"
+    changed = True
+    while changed:  # labels only decrease, so this ends
+        sent = both.join(labels.select("board_id", F.col("node").alias("b"), "label"), ["board_id", "b"]).select(
+            "board_id", F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("own")
         )
-        proposed = labels.unionByName(sent).groupBy("board_id", "node").agg(F.min("label").alias("label"))
+        proposed = labels.select("board_id", "node", "label", own).unionByName(sent).groupBy("board_id", "node")
+        proposed = proposed.agg(F.min("label").alias("label"), F.min("own").alias("own"))
         jump = proposed.select("board_id", F.col("node").alias("label"), F.col("label").alias("label2"))
-        nxt = materialize(
+        following = materialize(
             proposed.join(jump, ["board_id", "label"], "left").select(
-                "board_id", "node", F.least("label", F.coalesce("label2", "label")).alias("label")
-            )
+                "board_id", "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "own"
+            ),
+            replaces=labels,
         )
-        changed = (
-            nxt.alias("n").join(labels.alias("o"), ["board_id", "node"]).where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        discard(labels)
-        labels = nxt
-        if changed == 0:
-            break
+        changed = not following.where(F.col("label") != F.col("own")).isEmpty()
+        labels = following
     discard(edges)
     return labels
 
@@ -136,10 +135,9 @@ def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
 
     # Sizes are counted per component of a tile first, so no task gets all cells of a large region.
     parts = local.groupBy("board_id", _node("l").alias("node")).agg(F.count(F.lit(1)).alias("n"))
-    parts = parts.join(labels, ["board_id", "node"], "left").withColumn("label", F.coalesce("label", "node"))
+    parts = parts.join(labels.drop("own"), ["board_id", "node"], "left").withColumn("label", F.coalesce("label", "node"))
     sizes = parts.groupBy("board_id", "label").agg(F.sum("n").alias("region_size"))
-    regions = materialize(parts.drop("n").join(sizes, ["board_id", "label"]))
-    discard(labels)
+    regions = parts.drop("n").join(sizes, ["board_id", "label"])
     return local.select(*KEY, _node("l").alias("node")).join(regions, ["board_id", "node"]).select(
         *KEY,
         F.col("label.r").alias("region_r"),
