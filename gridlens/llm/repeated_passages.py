@@ -32,6 +32,8 @@ GROUP = 16
 _COLUMN = np.uint64(255)
 _BLOCK = 1 << 19
 SUFFIX = "key long, context long, node long, at int"
+#: Text is removed only where both agree: leading bytes with a short hash, and a hash of 64 bits.
+WHOLE = ["key", "context"]
 
 
 def _leading(data: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -131,64 +133,70 @@ def _stretch_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         starts = (groups[:, None] - np.arange(GROUP)).ravel()
         inside = (starts >= block.starts[row]) & (starts + SPAN <= block.ends[row])
         starts, row = starts[inside], row[inside]
-        key = _leading(block.data, starts, hasher.slices(starts, starts + SPAN))
-        yield _batch(key, np.zeros(len(key), np.int64), nodes[row], starts - block.starts[row])
+        whole = hasher.slices(starts, starts + SPAN)
+        key = _leading(block.data, starts, whole)
+        yield _batch(key, mix(whole).view(np.int64), nodes[row], starts - block.starts[row])
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark rows, sorted by key and place, whose key a neighbour at another place has too.
+def _compare_neighbours(same: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Mark sorted rows whose first ``same`` columns a neighbour at another place has too.
 
     Keeps one row back, because its next neighbour may be in the next batch.
     """
     names = ["key", "context", "node", "at"]
-    held = np.zeros((0, 4), np.int64)
-    before = None  # key in front of the held row
-    opened = False
-
-    def marked(rows: np.ndarray, after: int | None) -> pa.RecordBatch:
-        nonlocal before, opened
-        key = rows[:, 0]
-        like_last = np.concatenate([[before is not None and before == key[0]], key[1:] == key[:-1]])
-        like_next = np.append(like_last[1:], after is not None and after == key[-1])
-        border = np.zeros(len(rows), bool)
-        border[0] = not opened
-        border[-1] |= after is None
-        opened, before = True, key[-1]
-        flags = [like_last | like_next, ~like_last, border]
-        arrays = [pa.array(rows[:, i].copy()) for i in range(3)]
-        arrays += [pa.array(rows[:, 3].astype(np.int32)), *map(pa.array, flags)]
-        return pa.record_batch(arrays, [*names, "repeated", "first", "border"])
 
-    for batch in batches:
-        rows = np.column_stack([batch.column(n).to_numpy().astype(np.int64) for n in names])
-        rows = np.concatenate([held, rows])
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:, [0, 2, 3]] != rows[:-1, [0, 2, 3]]).any(axis=1)
-        rows = rows[new]
-        if len(rows) > 1:
-            yield marked(rows[:-1], rows[-1, 0])
-        held = rows[-1:]
-    if len(held):
-        yield marked(held, None)
-
-
-def _repeats(suffixes: DataFrame, unique_too: bool) -> DataFrame:
-    """Sorted neighbours over the whole corpus; adds ``repeated`` and ``first`` (of its key)."""
-    order = ["key", "node", "at"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 4), np.int64)
+        before = None  # the row in front of the held one
+
+        def marked(rows: np.ndarray, after: np.ndarray | None) -> pa.RecordBatch:
+            nonlocal before
+            around = [rows[:1] if before is None else before, rows, rows[-1:] if after is None else after]
+            keys = np.concatenate(around)[:, :same]
+            alike = (keys[1:] == keys[:-1]).all(axis=1)
+            border = np.zeros(len(rows), bool)
+            border[0] = before is None
+            border[-1] |= after is None
+            alike[0] &= before is not None
+            alike[-1] &= after is not None
+            before = rows[-1:]
+            flags = [alike[:-1] | alike[1:], ~alike[:-1], border]
+            arrays = [pa.array(rows[:, i].copy()) for i in range(3)]
+            arrays += [pa.array(rows[:, 3].astype(np.int32)), *map(pa.array, flags)]
+            return pa.record_batch(arrays, [*names, "repeated", "first", "border"])
+
+        for batch in batches:
+            rows = np.column_stack([batch.column(n).to_numpy().astype(np.int64) for n in names])
+            rows = np.concatenate([held, rows])
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:, [0, 2, 3]] != rows[:-1, [0, 2, 3]]).any(axis=1)
+            rows = rows[new]
+            if len(rows) > 1:
+                yield marked(rows[:-1], rows[-1:])
+            held = rows[-1:]
+        if len(held):
+            yield marked(held, None)
+
+    return run
+
+
+def _repeats(suffixes: DataFrame, same: list[str], unique_too: bool) -> DataFrame:
+    """Sorted neighbours over the whole corpus; adds ``repeated`` and ``first`` (of equal ``same``)."""
+    order = [*same, "node", "at"]
     marked = (
         suffixes.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_compare_neighbours, f"{SUFFIX}, repeated boolean, first boolean, border boolean")
+        .mapInArrow(_compare_neighbours(len(same)), f"{SUFFIX}, repeated boolean, first boolean, border boolean")
     )
     marked = materialize(marked if unique_too else marked.filter("repeated or border"))
     place = F.struct("node", "at")
     borders = (
-        marked.filter("border").groupBy("key").agg(F.min(place).alias("lo"), F.max(place).alias("hi"))
+        marked.filter("border").groupBy(*same).agg(F.min(place).alias("lo"), F.max(place).alias("hi"))
     )
     # Two rows of each partition at most.
-    across = F.broadcast(borders.filter("lo != hi").select("key", F.lit(True).alias("across")))
+    across = F.broadcast(borders.filter("lo != hi").select(*same, F.lit(True).alias("across")))
     repeated = F.col("repeated") | (F.col("border") & F.coalesce("across", F.lit(False)))
-    return marked.join(across, "key", "left").select(
+    return marked.join(across, same, "left").select(
         "key", "context", "node", "at", repeated.alias("repeated"), "first"
     )
 
@@ -199,10 +207,10 @@ def _settle(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Suffixes with a unique gram are in neither. Where one gram has several
     contexts, each context is looked at once. ``suffixes`` is used up.
     """
-    shared = materialize(_repeats(suffixes, unique_too=False).filter("repeated"))
+    shared = materialize(_repeats(suffixes, ["key"], unique_too=False).filter("repeated"))
     discard(suffixes)
     turned = shared.select(F.col("context").alias("key"), F.col("key").alias("context"), "node", "at")
-    settled = materialize(_repeats(turned, unique_too=True))
+    settled = materialize(_repeats(turned, WHOLE, unique_too=True))
     discard(shared)
     open_grams = settled.filter("not repeated").select("context").distinct()
     closer = settled.filter("first or not repeated").join(open_grams, "context", "left_semi")
@@ -258,7 +266,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return materialize(rows.mapInArrow(of, SUFFIX))
 
     settled_groups, edges = _settle(suffixes_at(closer, _group_suffixes))
-    single = _repeats(suffixes_at(edges, _stretch_suffixes), unique_too=False).filter("repeated")
+    single = _repeats(suffixes_at(edges, _stretch_suffixes), WHOLE, unique_too=False).filter("repeated")
 
     at = F.col("at")
     ranges = settled.select("node", (at - REACH).alias("start"), (at + SPAN).alias("end"))

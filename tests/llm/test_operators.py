@@ -358,6 +358,19 @@ def test_repeated_strings(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_equal_short_hashes_alone_remove_nothing(spark):
+    """Rows 1 and 2 collide in the short hash only; rows 3 to 5 are equal, over several partitions."""
+    rows = [(7, 70, 1, 0), (7, 71, 2, 0), (8, 80, 3, 0), (8, 80, 4, 5), (8, 80, 4, 9), (9, 80, 5, 0)]
+    suffixes = spark.createDataFrame(rows, repeated_passages.SUFFIX)
+
+    def repeated(same):
+        found = repeated_passages._repeats(suffixes, same, unique_too=True).filter("repeated")
+        return sorted((r.node, r["at"]) for r in found.collect())
+
+    assert repeated(["key"]) == [(1, 0), (2, 0), (3, 0), (4, 5), (4, 9)]
+    assert repeated(repeated_passages.WHOLE) == [(3, 0), (4, 5), (4, 9)]
+
+
 def test_anchors_of_a_periodic_text_over_16_mb():
     """Every stretch of one repeated letter has its anchor at its start, wherever it lies."""
     text = pa.array(["a" * ((1 << 24) + 1000)])
