@@ -473,3 +473,14 @@ def run_run_report(spark: SparkSession, base_dir: str, out_dir: str) -> str:
 
 def run_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(run_run_report(spark, base_dir, scratch_path(spark, "report")))
+
+
+def run_engine_outages(spark: SparkSession, base_dir: str, out_dir: str, min_failed: int = 2) -> str:
+    """Write the outages of every engine, for incident reports; a rerun replaces them."""
+    path = _out(out_dir, "outages")
+    run_queries.engine_outages(spark, base_dir, min_failed).write.mode("overwrite").parquet(path)
+    return path
+
+
+def engine_outages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(run_engine_outages(spark, base_dir, scratch_path(spark, "outages")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions import connections
+from gridlens.functions import connections, outages
 from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows as blocks_of, parse_replies
 from gridlens.functions.requests import typed_requests, validate_requests as validate
 from gridlens.functions.timing import durations, mark_times, marks_quality as marks_report, phase_durations as phases
@@ -301,3 +301,11 @@ def peak_connections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour, the most gateway connections open at the same time, for sizing the gateway."""
     requests, replies = read_table(spark, base_dir, "run_requests"), read_table(spark, base_dir, "run_replies")
     return connections.peak_connections(connections.connections(requests, replies))
+
+
+def engine_outages(spark: SparkSession, base_dir: str, min_failed: int = 2) -> DataFrame:
+    """Periods in which an engine answered accepted requests only with failures."""
+    asked = _ok_requests(spark, base_dir).select("request_id", "engine")
+    failed = ~F.col("kind").isin("spark", "mpi")
+    answered = _replies(spark, base_dir).select("request_id", "replied_at", failed.alias("failed"))
+    return outages.engine_outages(answered.join(asked, "request_id"), min_failed)
