@@ -35,12 +35,13 @@ def test_request_intake_with_restart(spark, scratch):
     assert len(got) == 4
 
 
-def test_request_counts_ignore_redeliveries(spark, scratch):
+def test_request_counts_ignore_redeliveries_across_a_restart(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10, 15)
     chunks = [[(1, t, "a", '{"engine":"mpi"}')], [(1, t, "a", '{"engine":"mpi"}'), (2, t, "a", "x")]]
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
-    _write_files(spark, chunks, REQ_SCHEMA, src)
-    streams.start_request_counts(spark, src, out, ckpt).awaitTermination()
+    for chunk in chunks:
+        _write_files(spark, [chunk], REQ_SCHEMA, src)
+        streams.start_request_counts(spark, src, out, ckpt).awaitTermination()
     got = sorted((r.window_start, r.status, r.n_requests) for r in streams.read_request_counts(spark, out).collect())
     hour = dt.datetime(2026, 3, 1, 10)
     assert got == [(hour, "invalid_json", 1), (hour, "ok", 1)]
@@ -49,7 +50,7 @@ def test_request_counts_ignore_redeliveries(spark, scratch):
 MARK_SCHEMA = "run_id long, mark int, ts timestamp_ntz, host string, recorded_at timestamp_ntz"
 
 
-def test_run_timing_takes_late_marks(spark, scratch):
+def test_run_timing_takes_late_marks_across_a_restart(spark, scratch):
     t = dt.datetime(2026, 3, 1, 10)
     def us(n):
         return t + dt.timedelta(microseconds=n)
@@ -60,14 +61,34 @@ def test_run_timing_takes_late_marks(spark, scratch):
         [(1, 3, us(40), "h", t), (1, 1, us(3), "h", t), (2, 3, us(9), "h", t)],
     ]
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
-    _write_files(spark, chunks, MARK_SCHEMA, src)
-    streams.start_run_timing(spark, src, out, ckpt).awaitTermination()
+    for arrived in (chunks[:2], chunks[2:]):
+        _write_files(spark, arrived, MARK_SCHEMA, src)
+        streams.start_run_timing(spark, src, out, ckpt).awaitTermination()
     got = sorted(map(tuple, streams.read_run_timing(spark, out).collect()))
     rows = [r for c in chunks for r in c]
     expected = sorted(map(tuple, phase_durations(spark.createDataFrame(rows, MARK_SCHEMA)).collect()))
     assert got == expected
 
 
+REPLY_SCHEMA = "request_id long, replied_at timestamp_ntz, body string"
+
+
+def test_reply_ingest_takes_each_reply_once_across_a_restart(spark, scratch):
+    # Replies made up for the test; the first one is delivered again after the restart.
+    t = dt.datetime(2026, 3, 1, 10)
+    message = "**RESULTADO CORRETO**\\ntam=8; tempos: init=1, comp=2, fim=3, tot=6\\n"
+    blocks = (1, t, '{"status": "ok", "message": "%s", "duration": 7.5}' % message)
+    chunks = [[blocks, (2, t, '{"error": "no answer"}')], [blocks, (3, t, "not json")]]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    for chunk in chunks:
+        _write_files(spark, [chunk], REPLY_SCHEMA, src)
+        streams.start_reply_ingest(spark, src, out, ckpt).awaitTermination()
+    got = streams.read_reply_ingest(spark, out).collect()
+    assert sorted((r.request_id, r.kind, r.duration_s, r.engine_s, r.error) for r in got) == [
+        (1, "mpi", 7.5, 6.0, None), (2, "error", None, None, "no answer"), (3, "unparsed", None, None, None),
+    ]
+
+
 POINT_SCHEMA = (
     "point_id long, board_id string, x double, y double, weight double, sensor string, "
     "observed_at timestamp_ntz, ingested_at timestamp_ntz"
