@@ -1,18 +1,18 @@
 """Neighbourhood counting on sparse cell tables.
 
-Every operator here is built on one *fused pass*: each cell emits nine rows,
-one to itself and one to each of its eight neighbours, rows that fall outside
-the board are dropped, and a single aggregation by position yields
-``occupied`` (some row came from the position itself) and ``n`` (rows from
-neighbours). That is one shuffle, with map-side partial aggregation, and
-the work follows occupied cells rather than board area.
+Every operator here is built on one *fused pass*: cells are packed into small
+squares, one bit a position (see :mod:`gridlens.operators.squares`), and the
+bits around each position yield ``occupied`` and ``n``, the number of its
+occupied neighbours. That is one shuffle, with map-side partial aggregation,
+and the work follows occupied cells rather than board area.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators import squares
 from gridlens.operators.cells import EXTENT, KEY, in_bounds
 
 # The 3x3 stencil: row and column offsets -1..1, the centre included.
@@ -49,25 +49,14 @@ def scatter(cells: DataFrame, include_self: bool = True, carry: list[str] | None
     ).where(in_bounds())
 
 
-def neighbourhood(cells: DataFrame, with_value: bool = False) -> DataFrame:
-    """The fused pass: ``board_id, r, c, n_rows, n_cols, occupied, n [, v]``.
+def neighbourhood(cells: DataFrame) -> DataFrame:
+    """The fused pass: ``board_id, r, c, n_rows, n_cols, occupied, n``.
 
     One row per in-bounds position that is a cell or has a cell among its
-    eight neighbours. ``n`` counts those neighbours (0..8). With
-    ``with_value`` the cell's own ``v`` is carried through (null for empty
-    positions).
+    eight neighbours. ``n`` counts those neighbours (0..8).
     """
-    carry = ["v"] if with_value else []
-    scattered = scatter(cells, include_self=True, carry=carry).withColumn(
-        "is_self", (F.col("dr") == 0) & (F.col("dc") == 0)
-    )
-    aggs = [
-        F.max("is_self").alias("occupied"),
-        F.count_if(~F.col("is_self")).cast("long").alias("n"),
-    ]
-    if with_value:
-        aggs.append(F.sum(F.when(F.col("is_self"), F.col("v"))).cast("long").alias("v"))
-    return scattered.groupBy(*KEY, *EXTENT).agg(*aggs)
+    united = squares.send(cells, *EXTENT).groupBy("board_id", *EXTENT, "qr", "qc").agg(F.bit_or("bit").alias("m"))
+    return squares.counted(united, *EXTENT).where(in_bounds()).select(*KEY, *EXTENT, "occupied", "n")
 
 
 def expand_neighbors(cells: DataFrame) -> DataFrame:
@@ -82,11 +71,12 @@ def neighbor_counts(cells: DataFrame) -> DataFrame:
 
 def annotate_neighbors(cells_with_values: DataFrame) -> DataFrame:
     """Every cell with its value and neighbour count (0 when isolated)."""
-    return (
-        neighbourhood(cells_with_values, with_value=True)
-        .where("occupied")
-        .select(*KEY, "v", "n")
-    )
+    square = Window.partitionBy("board_id", *EXTENT, "qr", "qc")
+    sent = squares.send(cells_with_values, *EXTENT, "v").withColumn("m", F.bit_or("bit").over(square))
+    i, j = F.col("r") - F.col("qr") * squares.SIDE, F.col("c") - F.col("qc") * squares.SIDE
+    near = F.col("m").bitwiseAND(squares.shifted(squares.AROUND, i, j))
+    own = sent.where(i.between(0, squares.SIDE - 1) & j.between(0, squares.SIDE - 1) & in_bounds())
+    return own.select(*KEY, "v", F.bit_count(near).cast("long").alias("n"))
 
 
 def isolated_cells(cells: DataFrame) -> DataFrame:
