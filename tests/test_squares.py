@@ -9,6 +9,7 @@ from gridlens.plans import grid_queries
 PASSES = [
     "close_gaps",
     "annotate_neighbors",
+    "apply_rule",
 ]
 
 
