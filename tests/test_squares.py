@@ -10,6 +10,7 @@ PASSES = [
     "close_gaps",
     "annotate_neighbors",
     "apply_rule",
+    "born_died_counts",
 ]
 
 
