@@ -11,6 +11,7 @@ PASSES = [
     "annotate_neighbors",
     "apply_rule",
     "born_died_counts",
+    "boundary_cells",
 ]
 
 
