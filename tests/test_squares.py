@@ -12,6 +12,7 @@ PASSES = [
     "apply_rule",
     "born_died_counts",
     "boundary_cells",
+    "classify_cells",
 ]
 
 
