@@ -13,6 +13,7 @@ PASSES = [
     "born_died_counts",
     "boundary_cells",
     "classify_cells",
+    "despeckle",
 ]
 
 
