@@ -14,6 +14,7 @@ PASSES = [
     "boundary_cells",
     "classify_cells",
     "despeckle",
+    "dilate_cells",
 ]
 
 
