@@ -15,6 +15,7 @@ PASSES = [
     "classify_cells",
     "despeckle",
     "dilate_cells",
+    "erode_cells",
 ]
 
 
