@@ -16,6 +16,7 @@ PASSES = [
     "despeckle",
     "dilate_cells",
     "erode_cells",
+    "find_gaps",
 ]
 
 
