@@ -17,6 +17,7 @@ PASSES = [
     "dilate_cells",
     "erode_cells",
     "find_gaps",
+    "hole_cells",
 ]
 
 
