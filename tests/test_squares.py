@@ -18,6 +18,7 @@ PASSES = [
     "erode_cells",
     "find_gaps",
     "hole_cells",
+    "isolated_cells",
 ]
 
 
