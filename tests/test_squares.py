@@ -19,6 +19,7 @@ PASSES = [
     "find_gaps",
     "hole_cells",
     "isolated_cells",
+    "keep_supported",
 ]
 
 
