@@ -20,6 +20,7 @@ PASSES = [
     "hole_cells",
     "isolated_cells",
     "keep_supported",
+    "majority_smooth",
 ]
 
 
