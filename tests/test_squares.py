@@ -21,6 +21,7 @@ PASSES = [
     "isolated_cells",
     "keep_supported",
     "majority_smooth",
+    "neighbor_histogram",
 ]
 
 
