@@ -22,6 +22,7 @@ PASSES = [
     "keep_supported",
     "majority_smooth",
     "neighbor_histogram",
+    "open_cells",
 ]
 
 
