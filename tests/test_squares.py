@@ -23,6 +23,7 @@ PASSES = [
     "majority_smooth",
     "neighbor_histogram",
     "open_cells",
+    "iterate_rule",
 ]
 
 
