@@ -3,15 +3,12 @@
 Two levels, so that no task ever holds more than one tile:
 
 1. *Within tiles.* Cells are grouped by ``tile x tile`` square; one
-   ``applyInPandas`` task per tile labels its cells on a dense NumPy array
-   (repeated 3x3 minimum plus pointer jumping), giving every cell the
-   smallest ``(r, c)`` of its component inside the tile.
+   ``applyInPandas`` group per tile links neighbouring cells, giving every
+   cell the smallest ``(r, c)`` of its component inside the tile.
 2. *Across tiles.* Cells on a tile border are joined with their
    neighbours in other tiles, which yields edges between tile-local
-   components. That graph is small (only border components take part) and
-   is solved by rounds of minimum-label propagation over the edges
-   followed by a shortcut (a node takes its label's label). Each round is
-   written to the shared folder and the loop stops when nothing changes.
+   components. That graph is small (only border components take part), see
+   :func:`component_labels`.
 
 A region's label is its smallest ``(r, c)``, compared by ``r`` then ``c``.
 """
@@ -25,41 +22,49 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.cells import KEY
 from gridlens.operators.neighbors import STENCIL
+from gridlens.operators.squares import part
 from gridlens.session import discard, materialize
 
 TILE = 256
 LOCAL_OUTPUT = "board_id string, r long, c long, lr long, lc long"
 
 
+def _joiner():
+    # A nested function, so executors need nothing of this package to run it.
+    def join(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The smallest number linked to each of ``0..n-1`` by the links ``a[i], b[i]``."""
+        label = np.arange(n)
+        while True:
+            x, y = label[a], label[b]
+            apart = x != y
+            if not apart.any():
+                return label
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+            while True:
+                after = label[label]
+                if np.array_equal(after, label):
+                    break
+                label = after
+
+    return join
+
+
 def _local_labeller(tile: int):
-    big = np.int64(tile * tile)
+    join = _joiner()
 
     def label(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         board_id, ti, tj = key
         r0, c0 = int(ti) * tile, int(tj) * tile
-        rr = pdf["r"].to_numpy() - r0
-        cc = pdf["c"].to_numpy() - c0
-        occ = np.zeros((tile, tile), dtype=bool)
-        occ[rr, cc] = True
-        lab = np.full((tile, tile), big, dtype=np.int64)
         # Row-major flat index orders positions by (r, c).
-        lab[rr, cc] = rr * tile + cc
-        while True:
-            p = np.pad(lab, 1, constant_values=big)
-            m = lab.copy()
-            for dr in (0, 1, 2):
-                for dc in (0, 1, 2):
-                    np.minimum(m, p[dr : dr + tile, dc : dc + tile], out=m)
-            m = np.where(occ, m, big)
-            flat = m.ravel()
-            hop = flat.copy()
-            live = hop < big
-            hop[live] = flat[hop[live]]
-            m = np.minimum(flat, hop).reshape(tile, tile)
-            if np.array_equal(m, lab):
-                break
-            lab = m
-        own = lab[rr, cc]
+        flat = np.unique((pdf["r"].to_numpy() - r0) * tile + pdf["c"].to_numpy() - c0)
+        rr, cc = flat // tile, flat % tile
+        numbers = np.full((tile + 1, tile + 2), -1)
+        numbers[rr, cc + 1] = np.arange(len(flat))
+        ends = [numbers[rr + dr, cc + 1 + dc] for dr, dc in ((0, 1), (1, -1), (1, 0), (1, 1))]
+        a = np.concatenate([np.flatnonzero(other >= 0) for other in ends])
+        b = np.concatenate([other[other >= 0] for other in ends])
+        own = flat[join(len(flat), a, b)]
         return pd.DataFrame(
             {
                 "board_id": board_id,
@@ -77,11 +82,11 @@ def _node(prefix: str) -> F.Column:
     return F.struct(F.col(f"{prefix}r").alias("r"), F.col(f"{prefix}c").alias("c"))
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
-    """``board_id, node, label`` for every end of an edge ``board_id, a, b``, and the label before the last round.
+def _labels_by_rounds(edges: DataFrame) -> DataFrame:
+    """Labels of a graph of any size, and the label before the last round.
 
-    The label is the smallest node linked to it. Each round takes the smallest
-    label among neighbours and then follows that label once, so chains shorten quickly.
+    Each round takes the smallest label among neighbours and then follows that
+    label once, so chains shorten quickly.
     """
     edges = materialize(edges.distinct())
     both = edges.unionByName(edges.select("board_id", F.col("b").alias("a"), F.col("a").alias("b")))
@@ -107,6 +112,73 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
+# Links of a board that one group may hold, and the side of the tiles that larger boards are cut into.
+GROUP_LINKS = 1_000_000
+LINK_TILE = 512
+
+
+def _link_labeller():
+    join = _joiner()
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = np.concatenate([pdf["ar"].to_numpy(), pdf["br"].to_numpy()])
+        c = np.concatenate([pdf["ac"].to_numpy(), pdf["bc"].to_numpy()])
+        order = np.lexsort((c, r))
+        first = np.ones(len(order), bool)
+        first[1:] = (np.diff(r[order]) != 0) | (np.diff(c[order]) != 0)
+        number = np.empty(len(order), np.int64)
+        number[order] = np.cumsum(first) - 1
+        nodes = order[first]
+        found = nodes[join(len(nodes), number[: len(pdf)], number[len(pdf) :])]
+        return pd.DataFrame(
+            {"board_id": pdf["board_id"].iloc[0], "r": r[nodes], "c": c[nodes], "lr": r[found], "lc": c[found]}
+        )
+
+    return label
+
+
+def component_labels(edges: DataFrame, group_links: int = GROUP_LINKS, tile: int = LINK_TILE) -> DataFrame:
+    """``board_id, node, label`` for every end of an edge ``board_id, a, b``.
+
+    The label is the smallest node linked to it. A board of up to
+    ``group_links`` links is one group, labelled at once. The links of a larger
+    board are labelled within tiles first; only what crosses their borders
+    is left for rounds over the whole table.
+    """
+    links = edges.distinct().select("board_id", *(F.col(f"{x}.{y}").alias(x + y) for x in "ab" for y in "rc"))
+    links = materialize(links)
+    large = links.groupBy("board_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_links)
+    large = materialize(large.select("board_id", F.lit(True).alias("large")))
+    links_of = links.join(large, "board_id", "left")
+    tr, tc = ((part(F.col(f"a{x}"), tile), part(F.col(f"b{x}"), tile)) for x in "rc")
+    crosses = F.col("large").isNotNull() & ((tr[0] != tr[1]) | (tc[0] != tc[1]))
+    across = links_of.where(crosses)
+    # The ends of a crossing link take part in their tiles as links to themselves.
+    ends = across.select("board_id", F.inline(F.array(*(F.struct(F.col(f"{x}r").alias("ar"), F.col(f"{x}c").alias("ac")) for x in "ab"))))
+    ends = ends.distinct().select("board_id", "ar", "ac", F.col("ar").alias("br"), F.col("ac").alias("bc"), F.lit(True).alias("large"))
+    grouped = links_of.where(~crosses).unionByName(ends).withColumns(
+        {name: F.when(F.col("large"), t[0]) for name, t in (("tr", tr), ("tc", tc))}
+    )
+    found = grouped.groupBy("board_id", "tr", "tc").applyInPandas(
+        _link_labeller(), "board_id string, r long, c long, lr long, lc long"
+    )
+    local = materialize(found.select("board_id", _node("").alias("node"), _node("l").alias("label")))
+    if not large.isEmpty():
+        left = across.select("board_id", _node("a").alias("a"), _node("b").alias("b"))
+        for end in "ab":
+            labels = local.select("board_id", F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
+            left = left.join(labels, ["board_id", end])
+        left = left.select("board_id", F.col("a_label").alias("a"), F.col("b_label").alias("b")).where("a != b")
+        whole = _labels_by_rounds(left)
+        final = whole.select("board_id", F.col("node").alias("label"), F.col("label").alias("whole"))
+        final = local.join(final, ["board_id", "label"], "left")
+        local = materialize(final.select("board_id", "node", F.coalesce("whole", "label").alias("label")), replaces=local)
+        discard(whole)
+    discard(links)
+    discard(large)
+    return local
+
+
 def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
     """``board_id, r, c, region_r, region_c, region_size`` for every cell.
 
@@ -135,7 +207,7 @@ def connected_regions(cells: DataFrame, tile: int = TILE) -> DataFrame:
 
     # Sizes are counted per component of a tile first, so no task gets all cells of a large region.
     parts = local.groupBy("board_id", _node("l").alias("node")).agg(F.count(F.lit(1)).alias("n"))
-    parts = parts.join(labels.drop("own"), ["board_id", "node"], "left").withColumn("label", F.coalesce("label", "node"))
+    parts = parts.join(labels, ["board_id", "node"], "left").withColumn("label", F.coalesce("label", "node"))
     sizes = parts.groupBy("board_id", "label").agg(F.sum("n").alias("region_size"))
     regions = parts.drop("n").join(sizes, ["board_id", "label"])
     return local.select(*KEY, _node("l").alias("node")).join(regions, ["board_id", "node"]).select(

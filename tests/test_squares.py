@@ -1,9 +1,12 @@
-"""Neighbour passes keep one number for each small square of a board."""
+"""Neighbour passes keep one number for each small square of a board, and links of a board are labelled at once."""
 
+import itertools
 import os
+import random
 
 import pytest
 
+from gridlens.operators import regions
 from gridlens.plans import grid_queries
 
 PASSES = [
@@ -36,3 +39,27 @@ def test_no_aggregate_by_position(spark, data_root, name):
     columns = [{key.split("#")[0].strip() for key in listed.split(",")} for listed in keys]
     assert "qr#" in plan
     assert not any({"r", "n_rows"} <= c for c in columns)
+
+
+def test_links_of_large_and_small_boards(spark):
+    """A long chain, random links, and boards with more links than one group may hold."""
+    rng = random.Random(3)
+    chain = [((i, i % 7), (i + 1, (i + 1) % 7)) for i in range(300)]
+    places = list(itertools.product(range(30), repeat=2))
+    links = {"chain": chain, "random": [tuple(rng.sample(places, 2)) for _ in range(400)], "one": [((5, 5), (2, 9))]}
+    rows = [(board, a, b) for board, listed in links.items() for a, b in listed]
+    edges = spark.createDataFrame(rows, "board_id string, a struct<r: long, c: long>, b struct<r: long, c: long>")
+    expected = {}
+    for board, listed in links.items():
+        parent = {p: p for link in listed for p in link}
+        changed = True
+        while changed:
+            changed = False
+            for a, b in listed:
+                low = min(parent[a], parent[b])
+                changed |= (parent[a], parent[b]) != (low, low)
+                parent[a] = parent[b] = low
+        expected |= {(board, *p): low for p, low in parent.items()}
+    for most in (1_000_000, 100):
+        found = regions.component_labels(edges, group_links=most, tile=8)
+        assert {(x.board_id, *x.node): tuple(x.label) for x in found.collect()} == expected
