@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.operators.cells import EXTENT, KEY, population, valid_boards
@@ -148,21 +148,16 @@ def pass_diff(state: DataFrame, rule: Rule = LIFE, k: int = 4) -> DataFrame:
     """Positions that appear or disappear in each of ``k`` passes."""
     if k < 0:
         raise ValueError("the number of passes must be >= 0")
-    gone = F.col("occupied") & ~rule.survives()
-    before = materialize(state.select(*KEY, *EXTENT))
-    frames = [_changes(before.where(F.lit(False)), gone, rule, 0)]
-    for i, after in enumerate(passes(before, rule, k, checkpoint_every=1), start=1):
-        frames.append(_changes(before, gone, rule, i))
-        before = after
-    return _union_all(frames)
-
-
-def _changes(state: DataFrame, gone: Column, rule: Rule, number: int) -> DataFrame:
-    change = F.when(rule.born(), "appeared").when(gone, "disappeared")
-    changed = neighbourhood(state).select(
-        "board_id", F.lit(number).cast("long").alias("pass"), "r", "c", change.alias("change")
-    )
-    return changed.where(F.col("change").isNotNull())
+    change = F.when(rule.born(), "appeared").when(F.col("occupied") & ~rule.survives(), "disappeared")
+    columns = ["board_id", "pass", "r", "c", "change"]
+    frames = [state.where(F.lit(False)).select(*KEY, F.lit(0).cast("long").alias("pass"), F.lit("").alias("change"))]
+    for i in range(1, k + 1):
+        # One pass over neighbours gives both the changes and the next state.
+        seen = neighbourhood(state).where(F.col("occupied") | rule.born())
+        seen = materialize(seen.select(*KEY, *EXTENT, change.alias("change")))
+        frames.append(seen.where(F.col("change").isNotNull()).withColumn("pass", F.lit(i).cast("long")).drop(*EXTENT))
+        state = seen.where(F.col("change").isNull() | (F.col("change") == "appeared")).drop("change")
+    return _union_all([frame.select(columns) for frame in frames])
 
 
 def run_until_stable(

@@ -63,3 +63,9 @@ def test_links_of_large_and_small_boards(spark):
     for most in (1_000_000, 100):
         found = regions.component_labels(edges, group_links=most, tile=8)
         assert {(x.board_id, *x.node): tuple(x.label) for x in found.collect()} == expected
+
+
+def test_changes_are_counted_once(spark, data_root):
+    """The passes are done when their changes are returned, so none is repeated to read them."""
+    plan = grid_queries.pass_diff(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
