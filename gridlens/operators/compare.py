@@ -8,9 +8,12 @@ lets each cell test or emit the offsets in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.operators import squares
 from gridlens.operators.cells import valid_boards
 
 
@@ -23,7 +26,7 @@ def shape_cells(shapes: DataFrame, shape_id: str | None = None) -> list[tuple[st
     return sorted((s, int(r), int(c)) for s, r, c in got)
 
 
-def _offset_array(cells: list[tuple[str, int, int]]) -> F.Column:
+def _offset_array(cells: list[tuple[str, int, int]]) -> Column:
     return F.array(
         *[
             F.struct(F.lit(s).alias("shape_id"), F.lit(r).cast("long").alias("sr"), F.lit(c).cast("long").alias("sc"))
@@ -103,68 +106,90 @@ def _count_placements(cells: DataFrame, pts: list[tuple[str, int, int]]) -> Data
     )
 
 
-# Bits available for a box occupancy mask in one long.
-MASK_BITS = 63
+# Rows and columns of the largest shape that one square and the three after it hold wherever it starts in the first.
+MASK_SIDE = squares.WIDTH + 1
 
 
-def _mask_placements(cells: DataFrame, pts: list[tuple[str, int, int]], h: int, w: int) -> DataFrame:
-    """Placements found through the occupancy mask of every ``h x w`` box.
+def _mask_planes(cells: DataFrame, pts: list[tuple[str, int, int]]) -> DataFrame:
+    """Per square and shape, the positions where full placements start, as bits ``m``.
 
-    Each cell sets its bit in the masks of the ``h * w`` boxes that contain
-    it (one aggregate with partial ``bit_or``), then every box tests all
-    shapes at once with ``mask & shape == shape``.
+    Cells are packed into squares, and each square gets those to its right
+    and below. Moved by the offset of one cell of a shape, their bits say
+    where that cell is occupied; what all cells of the shape have in common
+    are its placements. ``r0, c0`` is the corner of the shape's box.
     """
-    offsets = F.array(
-        *[
-            F.struct(F.lit(dr).cast("long").alias("dr"), F.lit(dc).cast("long").alias("dc"), F.lit(1 << (dr * w + dc)).cast("long").alias("bit"))
-            for dr in range(h)
-            for dc in range(w)
-        ]
-    )
-    masks = (
-        cells.select("board_id", "r", "c", F.inline(offsets))
-        .select("board_id", (F.col("r") - F.col("dr")).alias("ar"), (F.col("c") - F.col("dc")).alias("ac"), "bit")
-        .groupBy("board_id", "ar", "ac")
-        .agg(F.bit_or("bit").alias("m"))
+    side = squares.WIDTH
+    packed = squares.pack(cells, side)
+    steps = [(0, 0), (0, 1), (1, 0), (1, 1)]
+    offsets = F.array(*(F.struct(F.lit(a).cast("long").alias("down"), F.lit(b).cast("long").alias("right")) for a, b in steps))
+    sent = packed.select("board_id", "qr", "qc", "m", F.inline(offsets))
+    sent = sent.select("board_id", (F.col("qr") - F.col("down")).alias("qr"), (F.col("qc") - F.col("right")).alias("qc"), "down", "right", "m")
+    near = sent.where("qr >= 0 and qc >= 0").groupBy("board_id", "qr", "qc").agg(
+        *(
+            F.coalesce(F.bit_or(F.when((F.col("down") == a) & (F.col("right") == b), F.col("m"))), F.lit(0).cast("long")).alias(f"m{a}{b}")
+            for a, b in steps
+        )
     )
     by_shape: dict[str, list[tuple[int, int]]] = {}
-    for sid, r, c in pts:
-        by_shape.setdefault(sid, []).append((r, c))
-    specs = []
-    for sid, cs in sorted(by_shape.items()):
-        r0 = min(r for r, _ in cs)
-        c0 = min(c for _, c in cs)
-        mask = sum(1 << ((r - r0) * w + (c - c0)) for r, c in cs)
-        specs.append(
-            F.struct(F.lit(sid).alias("shape_id"), F.lit(mask).cast("long").alias("mask"), F.lit(r0).cast("long").alias("r0"), F.lit(c0).cast("long").alias("c0"))
-        )
-    hits = F.filter(F.array(*specs), lambda x: (F.col("m").bitwiseAND(x["mask"])) == x["mask"])
-    return masks.select("board_id", "ar", "ac", F.inline(hits)).select(
-        "board_id", "shape_id", (F.col("ar") - F.col("r0")).alias("dr"), (F.col("ac") - F.col("c0")).alias("dc")
+    for shape, r, c in pts:
+        by_shape.setdefault(shape, []).append((r, c))
+    corners = {shape: (min(r for r, _ in cs), min(c for _, c in cs)) for shape, cs in by_shape.items()}
+    moves = {shape: [(r - corners[shape][0], c - corners[shape][1]) for r, c in cs] for shape, cs in by_shape.items()}
+
+    def joined(first: str, second: str, by: int, bits: int, kept: int) -> Column:
+        """Bits of ``first`` moved back, followed by those of ``second``; ``kept`` has the places of the former."""
+        if by in (0, side):
+            return F.col(second if by else first)
+        before = F.shiftrightunsigned(first, by * bits).bitwiseAND(squares.bits(kept))
+        after = F.shiftleft(second, (side - by) * bits).bitwiseAND(squares.bits(~kept & (1 << 64) - 1))
+        return before.bitwiseOR(after)
+
+    key = ["board_id", "qr", "qc"]
+    used = sorted({move for listed in moves.values() for move in listed})
+    rows = sorted({i for i, _ in used})
+    moved = near.select(
+        *key, *(joined(f"m0{b}", f"m1{b}", i, side, (1 << side * (side - i)) - 1).alias(f"r{i}{b}") for i in rows for b in (0, 1))
     )
+    low = {j: sum(((1 << side - j) - 1) << side * row for row in range(side)) for _, j in used}
+    moved = moved.select(*key, *(joined(f"r{i}0", f"r{i}1", j, 1, low[j]).alias(f"p{i}{j}") for i, j in used))
+    planes = []
+    for shape, listed in sorted(moves.items()):
+        plane = functools.reduce(Column.bitwiseAND, (F.col(f"p{i}{j}") for i, j in listed))
+        corner = (F.lit(x).cast("long").alias(name) for name, x in zip(("r0", "c0"), corners[shape]))
+        planes.append(F.struct(F.lit(shape).alias("shape_id"), *corner, plane.alias("m")))
+    return moved.select(*key, F.inline(F.array(*planes))).where("m != 0")
 
 
-def _full_placements(cells: DataFrame, pts: list[tuple[str, int, int]]) -> DataFrame:
-    """``board_id, shape_id, dr, dc`` of every full placement; picks the cheaper emission."""
-    by_shape: dict[str, list[tuple[int, int]]] = {}
-    for sid, r, c in pts:
-        by_shape.setdefault(sid, []).append((r, c))
-    h = max(max(r for r, _ in cs) - min(r for r, _ in cs) + 1 for cs in by_shape.values())
-    w = max(max(c for _, c in cs) - min(c for _, c in cs) + 1 for cs in by_shape.values())
-    if h * w <= MASK_BITS and h * w < len(pts):
-        return _mask_placements(cells, pts, h, w)
-    return _count_placements(cells, pts)
+def _mask_placements(cells: DataFrame, pts: list[tuple[str, int, int]], h: int, w: int) -> DataFrame:
+    """Placements of shapes of up to ``h`` x ``w`` positions, found through packed squares."""
+    if max(h, w) > MASK_SIDE:
+        raise ValueError(f"shapes may have up to {MASK_SIDE} rows and columns")
+    found = squares.unpack(_mask_planes(cells, pts), "shape_id", "r0", "c0", side=squares.WIDTH)
+    return found.select("board_id", "shape_id", (F.col("r") - F.col("r0")).alias("dr"), (F.col("c") - F.col("c0")).alias("dc"))
+
+
+def _by_size(pts: list[tuple[str, int, int]]) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """The cells of shapes that packed squares can find, and those of larger ones."""
+    large = set()
+    for shape in {s for s, _, _ in pts}:
+        places = [(r, c) for s, r, c in pts if s == shape]
+        if any(max(x) - min(x) >= MASK_SIDE for x in zip(*places)):
+            large.add(shape)
+    return [p for p in pts if p[0] not in large], [p for p in pts if p[0] in large]
 
 
 def locate_pattern(cells: DataFrame, shapes: DataFrame, shape_id: str = "block") -> DataFrame:
     """Every offset at which all cells of the shape are occupied: ``board_id, dr, dc``."""
-    return _full_placements(cells, shape_cells(shapes, shape_id)).select("board_id", "dr", "dc")
+    small, large = _by_size(shape_cells(shapes, shape_id))
+    found = _mask_placements(cells, small, MASK_SIDE, MASK_SIDE) if small else _count_placements(cells, large)
+    return found.select("board_id", "dr", "dc")
 
 
 def shape_census(cells: DataFrame, shapes: DataFrame) -> DataFrame:
     """Per board and shape, the number of full placements (boards with one or more)."""
-    return (
-        _full_placements(cells, shape_cells(shapes))
-        .groupBy("board_id", "shape_id")
-        .agg(F.count(F.lit(1)).alias("n_placements"))
-    )
+    small, large = _by_size(shape_cells(shapes))
+    counts = _count_placements(cells, large).select("board_id", "shape_id", F.lit(1).alias("n")) if large else None
+    if small or not large:
+        planes = _mask_planes(cells, small).select("board_id", "shape_id", F.bit_count("m").alias("n"))
+        counts = planes.unionByName(counts) if large else planes
+    return counts.groupBy("board_id", "shape_id").agg(F.sum("n").cast("long").alias("n_placements"))

@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from gridlens import operators as ops
 from gridlens.operators import regions
 from gridlens.plans import grid_queries
+from tests.helpers import board_state
 
 PASSES = [
     "close_gaps",
@@ -69,3 +71,18 @@ def test_changes_are_counted_once(spark, data_root):
     """The passes are done when their changes are returned, so none is repeated to read them."""
     plan = grid_queries.pass_diff(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_shapes_of_any_size(spark):
+    """Shapes that fill nine rows and columns, and one wider than packed squares can hold."""
+    corners = {"near": [(0, 0), (8, 8)], "wide": [(0, 0), (0, 12)], "dot": [(3, 3)]}
+    shapes = spark.createDataFrame([(s, *p) for s, ps in corners.items() for p in ps], "shape_id string, r long, c long")
+    rng = random.Random(4)
+    cells = {(rng.randrange(40), rng.randrange(40)) for _ in range(600)}
+    state, _ = board_state(spark, {"b": (40, 40)}, {"b": sorted(cells)})
+    census = ops.shape_census(state, shapes)
+    assert "ar#" not in census._jdf.queryExecution().executedPlan().toString()
+    expected = {s: sum(all((r + a, c + b) in cells for a, b in ps) for r in range(-9, 40) for c in range(-9, 40)) for s, ps in corners.items()}
+    assert {x.shape_id: x.n_placements for x in census.collect()} == expected
+    assert ops.locate_pattern(state, shapes, "near").count() == expected["near"]
+    assert ops.locate_pattern(state, shapes, "wide").count() == expected["wide"]
