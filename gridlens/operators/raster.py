@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.cells import KEY, valid_boards
-from gridlens.operators.neighbors import scatter
+from gridlens.operators import squares
+from gridlens.operators.cells import EXTENT, KEY, in_bounds, valid_boards
+from gridlens.session import materialize
 
 # Columns generated per task-level chunk when expanding a board row.
 COLUMN_CHUNK = 4096
@@ -105,10 +106,10 @@ def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
     row = Window.partitionBy("board_id", "r", "c0").orderBy("c")
     marked = with_extent.select("*", F.lag("c").over(row).alias("prev_c"), F.lead("c").over(row).alias("next_c"))
     end = F.least("n_cols", F.col("c0") + chunk)
-    after = marked.select("board_id", "r", (F.col("c") + 1).alias("lo"), (F.coalesce("next_c", end) - 1).alias("hi"))
-    before = marked.where(F.col("prev_c").isNull()).select(
-        "board_id", "r", F.col("c0").alias("lo"), (F.col("c") - 1).alias("hi")
-    )
+    # Both kinds of runs in one go, so that the sorted rows are used once.
+    after = F.struct((F.col("c") + 1).alias("lo"), (F.coalesce("next_c", end) - 1).alias("hi"))
+    before = F.struct(F.when(F.col("prev_c").isNull(), F.col("c0")).alias("lo"), (F.col("c") - 1).alias("hi"))
+    between = marked.select("board_id", "r", F.inline(F.array(after, before)))
     used = with_extent.select("board_id", "r", "c0").distinct()
     empty = (
         board_rows(boards)
@@ -116,7 +117,7 @@ def fill_gaps(sparse: DataFrame, boards: DataFrame, value: str) -> DataFrame:
         .join(used, ["board_id", "r", "c0"], "left_anti")
         .select("board_id", "r", F.col("c0").alias("lo"), F.least(F.col("c0") + chunk - 1, F.col("hi_c")).alias("hi"))
     )
-    zeros = expand_runs(after.unionByName(before).unionByName(empty)).withColumn(value, F.lit(0).cast("long"))
+    zeros = expand_runs(between.unionByName(empty)).withColumn(value, F.lit(0).cast("long"))
     return sparse.select(*KEY, value).unionByName(zeros)
 
 
@@ -129,15 +130,18 @@ def densify(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
 def focal_sum(cells_with_values: DataFrame, boards: DataFrame) -> DataFrame:
     """Every in-bounds position with the sum of its eight neighbours' values.
 
-    Cells with a non-zero value scatter it to their in-bounds neighbours;
-    one aggregation by position gives the positions near cells, and the
-    rest of each board is filled with zeros without a shuffle.
+    Cells with a non-zero value go to the small squares that they lie in or
+    touch (see :mod:`gridlens.operators.squares`), where the sums are taken;
+    the rest of each board is filled with zeros without a shuffle.
     """
-    contributions = scatter(
-        cells_with_values.where(F.col("v") != 0), include_self=False, carry=["v"]
-    ).select(*KEY, "n_cols", "v")
-    # scatter() needs the extent, so the cells always carry n_cols here.
-    sums = contributions.groupBy(*KEY, "n_cols").agg(F.sum("v").cast("long").alias("focal_sum"))
+    square = ["board_id", *EXTENT, "qr", "qc"]
+    sent = squares.send(cells_with_values.where(F.col("v") != 0), *EXTENT, "v")
+    # Shuffled before they are collected, so no task holds lists of squares that others hold too.
+    united = sent.select(*square, "bit", "v").repartition(*square).groupBy(*square).agg(
+        F.bit_or("bit").alias("m"), F.collect_list(F.struct("bit", "v")).alias("cells")
+    )
+    sums = squares.summed(united, *EXTENT).where((F.col("total") != 0) & in_bounds())
+    sums = materialize(sums.select(*KEY, "n_cols", F.col("total").alias("focal_sum")))
     return fill_gaps(sums, boards, "focal_sum")
 
 

@@ -86,3 +86,8 @@ def test_shapes_of_any_size(spark):
     assert {x.shape_id: x.n_placements for x in census.collect()} == expected
     assert ops.locate_pattern(state, shapes, "near").count() == expected["near"]
     assert ops.locate_pattern(state, shapes, "wide").count() == expected["wide"]
+
+
+def test_focal_sums_are_taken_in_squares(spark, data_root):
+    plan = grid_queries.focal_sum(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=[board_id" in line and ", r#" in line and ", c#" in line]
