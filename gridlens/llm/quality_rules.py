@@ -165,10 +165,10 @@ def judge(
 ) -> DataFrame:
     """Statistics of every document, ``base_failed``, ``anomaly`` score and ``kept``.
 
-    The forest grows on about ``sample`` documents that pass the fixed rules,
-    and the threshold loses at most a share ``lost`` of about ``sample`` rows
-    labelled good; both samples are chosen by a hash of the id. Without
-    labels only the fixed rules decide. Repeated rows are judged one by one.
+    Every tree of the forest isolates a few documents, drawn from about
+    ``sample`` that pass the fixed rules and are chosen by a hash of the id.
+    The threshold loses at most a share ``lost`` of all rows labelled good.
+    Without labels only the fixed rules decide. Repeated rows are judged one by one.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -176,29 +176,21 @@ def judge(
     measured = materialize(measure(docs).withColumn("base_failed", failed))
     names = COUNTS + MORE_COUNTS
 
-    def bounded(rows: DataFrame) -> np.ndarray:
-        found = rows.filter(share(sample, rows.count(), "doc_id")).orderBy("doc_id", *names)
-        return np.array([tuple(r) for r in found.select(*names).collect()], float).reshape(-1, len(names))
-
     passed = measured.filter(~F.col("base_failed"))
-    grown_on = bounded(passed)
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    labelled = bounded(passed.join(good, "doc_id", "left_semi"))
+    drawn = passed.filter(share(sample, passed.count(), "doc_id")).orderBy("doc_id", *names)
+    grown_on = np.array([tuple(r) for r in drawn.select(*names).collect()], float).reshape(-1, len(names))
     forest = IsolationForest(_features(grown_on)) if len(grown_on) else None
-    threshold = 1.0
-    if forest is not None and len(labelled):
-        scores = forest.score(_features(labelled))
-        threshold = float(np.quantile(scores, 1 - lost, method="higher"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = np.column_stack([batch.column(n).to_numpy() for n in names]).astype(float)
             scores = forest.score(_features(table)) if forest else np.zeros(len(table))
-            kept = ~batch.column("base_failed").to_numpy(zero_copy_only=False) & (scores <= threshold)
-            yield pa.record_batch(
-                [*batch.columns, pa.array(scores), pa.array(kept)],
-                [*batch.schema.names, "anomaly", "kept"],
-            )
+            yield pa.record_batch([*batch.columns, pa.array(scores)], [*batch.schema.names, "anomaly"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in measured.schema)
-    return measured.mapInArrow(run, f"{schema}, anomaly double, kept boolean")
+    scored = materialize(measured.mapInArrow(run, f"{schema}, anomaly double"), replaces=measured)
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    labelled = scored.filter(~F.col("base_failed")).join(good, "doc_id", "left_semi")
+    threshold = labelled.agg(F.percentile_approx("anomaly", 1 - lost, 1_000_000)).first()[0]
+    usual = F.lit(True) if threshold is None else F.col("anomaly") <= threshold
+    return scored.withColumn("kept", ~F.col("base_failed") & usual)
