@@ -30,11 +30,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # Plain names inside, so that documents may have columns of any name.
     names = [f"c{i}" for i in range(len(docs.columns))]
     rows = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
-    found = language_id.identify(rows, model, keep=tuple(names))
+    found = materialize(language_id.identify(rows, model, keep=tuple(names)))
     recognised = F.col("lang_pred") != language_id.UNDETERMINED
     recognised &= F.col("score") >= LEAST_LANGUAGE_SCORE
     # The score only compares the known languages; a text in none of them fits all badly.
-    for lang, (usual, least) in language_id.least_fits(docs, model).items():
+    known = {c: F.col(names[docs.columns.index(c)]) for c in ("doc_id", "lang")}
+    for lang, (usual, least) in language_id.least_fits(found.withColumns(known)).items():
         fits = language_id.steadied(F.col("log_chance"), F.col("letters"), usual) >= least
         recognised &= (F.col("lang_pred") != lang) | fits
     return found.filter(recognised).select(*names).toDF(*docs.columns)

@@ -229,26 +229,23 @@ def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("do
     return found.toDF(*keep, *added)
 
 
-def least_fits(docs: DataFrame, model: LanguageModel) -> dict[str, tuple[float, float]]:
+def least_fits(found: DataFrame) -> dict[str, tuple[float, float]]:
     """By language, the usual log probability per letter and the least that still counts as it.
 
-    The least lies twice as far from the usual as the lowest thousandth of the
-    labelled sample, and is never nearer than twice the usual.
+    ``found`` holds the columns of :func:`identify`, ``doc_id`` and the known ``lang``; every
+    row outside the held-out fold whose language was recognised counts. The least lies twice as
+    far from the usual as the lowest thousandth of them, and is never nearer than twice the usual.
     """
-    sample = labelled_sample(docs)
-    if sample is None:
+    right = found.filter((F.col("lang") == F.col("lang_pred")) & (F.col("letters") > 0) & ~held_out())
+    each = F.col("log_chance") / F.col("letters")
+    usual = right.groupBy("lang").agg(F.percentile_approx(each, 0.5, 1_000_000).alias("usual"))
+    usual = {r["lang"]: r["usual"] for r in usual.collect()}
+    if not usual:
         return {}
-    found = identify(sample, model, keep=("lang",)).filter("lang = lang_pred and letters > 0").select(
-        "lang", "log_chance", "letters"
-    )
-    # A bounded sample: three small values a row.
-    rows = found.toPandas()
-    out = {}
-    for lang, part in rows.groupby("lang"):
-        usual = float((part["log_chance"] / part["letters"]).median())
-        low = float(steadied(part["log_chance"], part["letters"], usual).quantile(0.001))
-        out[lang] = usual, min(2 * low - usual, 2 * usual)
-    return out
+    usual_of = F.create_map(*(F.lit(x) for pair in usual.items() for x in pair))[F.col("lang")]
+    steady = steadied(F.col("log_chance"), F.col("letters"), usual_of)
+    lowest = right.groupBy("lang").agg(F.percentile_approx(steady, 0.001, 1_000_000).alias("low")).collect()
+    return {r["lang"]: (usual[r["lang"]], min(2 * r["low"] - usual[r["lang"]], 2 * usual[r["lang"]])) for r in lowest}
 
 
 def steadied(log_chance, letters, usual):
