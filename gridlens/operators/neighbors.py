@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import squares
 from gridlens.operators.cells import EXTENT, KEY, in_bounds
+from gridlens.session import spread
 
 # The 3x3 stencil: row and column offsets -1..1, the centre included.
 STENCIL = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
@@ -69,10 +70,16 @@ def neighbor_counts(cells: DataFrame) -> DataFrame:
     return neighbourhood(cells).where(F.col("n") >= 1).select(*KEY, "n")
 
 
-def annotate_neighbors(cells_with_values: DataFrame) -> DataFrame:
-    """Every cell with its value and neighbour count (0 when isolated)."""
-    square = Window.partitionBy("board_id", *EXTENT, "qr", "qc")
-    sent = squares.send(cells_with_values, *EXTENT, "v").withColumn("m", F.bit_or("bit").over(square))
+def annotate_neighbors(cells_with_values: DataFrame, n_cells: int | None = None) -> DataFrame:
+    """Every cell with its value and neighbour count (0 when isolated).
+
+    ``n_cells`` is about how many cells there are, if known: the number of partitions follows it.
+    """
+    square = ["board_id", *EXTENT, "qr", "qc"]
+    sent = squares.send(cells_with_values, *EXTENT, "v")
+    if n_cells is not None:
+        sent = spread(sent, 2 * n_cells, *square)  # a cell is sent to fewer than two squares on average
+    sent = sent.withColumn("m", F.bit_or("bit").over(Window.partitionBy(*square)))
     i, j = F.col("r") - F.col("qr") * squares.SIDE, F.col("c") - F.col("qc") * squares.SIDE
     near = F.col("m").bitwiseAND(squares.shifted(squares.AROUND, i, j))
     own = sent.where(i.between(0, squares.SIDE - 1) & j.between(0, squares.SIDE - 1) & in_bounds())
