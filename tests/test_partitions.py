@@ -52,6 +52,7 @@ def test_values_of_repeated_and_changed_rows(spark):
 QUERIES = [
     "apply_rule",
     "annotate_neighbors",
+    "born_died_counts",
 ]
 
 
