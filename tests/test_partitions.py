@@ -53,6 +53,7 @@ QUERIES = [
     "apply_rule",
     "annotate_neighbors",
     "born_died_counts",
+    "boundary_cells",
 ]
 
 
