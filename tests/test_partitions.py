@@ -54,6 +54,7 @@ QUERIES = [
     "annotate_neighbors",
     "born_died_counts",
     "boundary_cells",
+    "classify_cells",
 ]
 
 
