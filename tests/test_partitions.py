@@ -55,6 +55,7 @@ QUERIES = [
     "born_died_counts",
     "boundary_cells",
     "classify_cells",
+    "despeckle",
 ]
 
 
