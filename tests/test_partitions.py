@@ -56,6 +56,7 @@ QUERIES = [
     "boundary_cells",
     "classify_cells",
     "despeckle",
+    "dilate_cells",
 ]
 
 
