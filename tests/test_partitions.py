@@ -57,6 +57,7 @@ QUERIES = [
     "classify_cells",
     "despeckle",
     "dilate_cells",
+    "erode_cells",
 ]
 
 
