@@ -58,6 +58,7 @@ QUERIES = [
     "despeckle",
     "dilate_cells",
     "erode_cells",
+    "find_gaps",
 ]
 
 
