@@ -59,6 +59,7 @@ QUERIES = [
     "dilate_cells",
     "erode_cells",
     "find_gaps",
+    "hole_cells",
 ]
 
 
