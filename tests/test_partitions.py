@@ -60,6 +60,7 @@ QUERIES = [
     "erode_cells",
     "find_gaps",
     "hole_cells",
+    "isolated_cells",
 ]
 
 
