@@ -61,6 +61,7 @@ QUERIES = [
     "find_gaps",
     "hole_cells",
     "isolated_cells",
+    "keep_supported",
 ]
 
 
