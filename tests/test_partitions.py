@@ -62,6 +62,7 @@ QUERIES = [
     "hole_cells",
     "isolated_cells",
     "keep_supported",
+    "majority_smooth",
 ]
 
 
