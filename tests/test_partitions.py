@@ -64,6 +64,7 @@ QUERIES = [
     "keep_supported",
     "majority_smooth",
     "neighbor_histogram",
+    "open_cells",
 ]
 
 
