@@ -71,3 +71,16 @@ QUERIES = [
 @pytest.mark.parametrize("name", QUERIES)
 def test_large_boards_are_joined_by_many_tasks(spark, data_root, large_registry, name):
     assert _joined_by_band(getattr(grid_queries, name)(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_the_first_saved_state_is_dealt_by_its_cells(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 100)
+    held, write = [], jobs.write_version
+
+    def noted(df, root, version):
+        held.append(df.groupBy(F.spark_partition_id().alias("task")).count().count())
+        return write(df, root, version)
+
+    monkeypatch.setattr(jobs, "write_version", noted)
+    jobs.run_board_verdict(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert held[0] > 8
