@@ -84,3 +84,10 @@ def test_the_first_saved_state_is_dealt_by_its_cells(spark, data_root, scratch,
     monkeypatch.setattr(jobs, "write_version", noted)
     jobs.run_board_verdict(spark, os.path.join(data_root, "sf0.001"), scratch)
     assert held[0] > 8
+
+
+def test_very_many_rows_are_dealt_without_sorting(spark):
+    """More than 200 partitions would make each task keep the rows that it reads in memory."""
+    few = spark.range(10)
+    assert session.spread(few, 40_000_000, "id").rdd.getNumPartitions() == 160
+    assert session.spread(few, 250_000_000, "id").rdd.getNumPartitions() == 200
