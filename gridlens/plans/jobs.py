@@ -24,7 +24,7 @@ from gridlens import operators as ops
 from gridlens.functions.replies import REPLY_COLUMNS, mpi_output_rows, parse_replies
 from gridlens.functions.requests import typed_requests
 from gridlens.functions.timing import durations, mark_times
-from gridlens.operators.cells import EXTENT, KEY, valid_boards
+from gridlens.operators.cells import EXTENT, KEY, dealt, valid_boards
 from gridlens.operators.rules import LIFE, Rule
 from gridlens.plans import run_queries
 from gridlens.session import delete_path, materialize, scratch_path
@@ -84,7 +84,8 @@ def resumable_passes(
         done = 0
     state = read_version(spark, state_root, done)
     for i in range(done + 1, k + 1):
-        write_version(ops.step(state, rule), state_root, i)
+        # Dealt again, so that a task's memory does not follow the size of the saved files.
+        write_version(ops.step(dealt(state, *KEY, *EXTENT), rule), state_root, i)
         written.append(i)
         state = read_version(spark, state_root, i)
     return state

@@ -91,3 +91,16 @@ def test_very_many_rows_are_dealt_without_sorting(spark):
     few = spark.range(10)
     assert session.spread(few, 40_000_000, "id").rdd.getNumPartitions() == 160
     assert session.spread(few, 250_000_000, "id").rdd.getNumPartitions() == 200
+
+
+def test_saved_cells_are_dealt_again_before_a_pass(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_ROWS", 100)
+    held, step = [], ops.step
+
+    def noted(state, rule):
+        held.append(state.rdd.getNumPartitions())
+        return step(state, rule)
+
+    monkeypatch.setattr(jobs.ops, "step", noted)
+    jobs.run_board_verdict(spark, os.path.join(data_root, "sf0.001"), scratch)
+    assert held[0] > 20
